@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions.money import MONEY, round_div, to_cents
 from commerce_marts.operators.tiles import add_tile
-from commerce_marts.plans.marts import CUSTOMER_SUMMARY_CTE
+from commerce_marts.plans.marts import CUSTOMER_SUMMARY_CTE, PRODUCT_SUMMARY_PARTS
 from commerce_marts.plans.staging import duck_round_div
 
 CLV_COLUMNS = [
@@ -41,8 +41,8 @@ def _label(value, bounds, floor_label):
     return expr.otherwise(F.lit(floor_label))
 
 
-def lifetime_value(summary: DataFrame, high: int = 3000, medium: int = 1000) -> DataFrame:
-    """Predicted CLV and value tier for every customer row, buyer or not.
+def with_lifetime_value(summary: DataFrame, high: int = 3000, medium: int = 1000) -> DataFrame:
+    """Adds lifespan_years, purchase_frequency, predicted_clv and clv_segment.
 
     With d the lifespan in days, or 365 when it is NULL or not positive:
     years = d / 365 (no one-year floor), frequency = orders / years rounded,
@@ -57,15 +57,17 @@ def lifetime_value(summary: DataFrame, high: int = 3000, medium: int = 1000) ->
     clv_cents = round_div(to_cents(F.col("avg_order_value")) * freq * d, F.lit(36500))
     years = round_div(d * 100, F.lit(365))
     predicted = (clv_cents / 100).cast(MONEY)
-    return summary.select(
-        "customer_id", "full_name", "email", "country", "total_orders", "lifetime_revenue",
-        "avg_order_value",
-        (years / 100).cast(MONEY).alias("lifespan_years"),
-        (freq / 100).cast(MONEY).alias("purchase_frequency"),
-        predicted.alias("predicted_clv"),
-        _label(predicted, [(high, "High Value"), (medium, "Medium Value")], CLV_FLOOR_LABEL)
-        .alias("clv_segment"),
-    )
+    return summary.withColumns({
+        "lifespan_years": (years / 100).cast(MONEY),
+        "purchase_frequency": (freq / 100).cast(MONEY),
+        "predicted_clv": predicted,
+        "clv_segment": _label(predicted, [(high, "High Value"), (medium, "Medium Value")], CLV_FLOOR_LABEL),
+    })
+
+
+def lifetime_value(summary: DataFrame, high: int = 3000, medium: int = 1000) -> DataFrame:
+    """Predicted CLV and value tier for every customer row, buyer or not."""
+    return with_lifetime_value(summary, high, medium).select(*CLV_COLUMNS)
 
 
 def tie_break():
@@ -74,23 +76,13 @@ def tie_break():
             F.col("email").asc_nulls_first(), F.col("country").asc_nulls_first()]
 
 
-def rfm_segments(summary: DataFrame, as_of: _dt.date | None = None,
-                 num_partitions: int | None = None) -> DataFrame:
-    """Quintile scores and a segment for every customer row with orders.
+def score_rfm(buyers: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Adds r/f/m scores, rfm_score and customer_segment to buyer rows.
 
-    ``as_of`` fixes "today" once for the run (default: the current date on the
-    driver); it shifts every recency equally and changes no score.  Tiles
-    follow ``ntile(5)``: longest absence, fewest orders and least revenue get
-    1, ties break by customer_id, then name, email and country.  Each score is
-    computed with the distributed tile operator, so no step gathers all
-    customers into one task.
+    Needs recency_days, total_orders, lifetime_revenue and the tie-break
+    columns; every other column is carried along.  Tiles follow ``ntile(5)``:
+    longest absence, fewest orders and least revenue get 1.
     """
-    as_of = as_of or _dt.date.today()
-    buyers = summary.where(F.col("total_orders") > 0).select(
-        "customer_id", "full_name", "email", "country",
-        F.datediff(F.lit(as_of), F.col("last_order_date")).alias("recency_days"),
-        "total_orders", "lifetime_revenue",
-    )
     scored = add_tile(buyers, [F.col("recency_days").desc_nulls_last(), *tie_break()], "r_score",
                       num_partitions=num_partitions)
     scored = add_tile(scored, [F.col("total_orders").asc(), *tie_break()], "f_score",
@@ -98,12 +90,50 @@ def rfm_segments(summary: DataFrame, as_of: _dt.date | None = None,
     scored = add_tile(scored, [F.col("lifetime_revenue").asc(), *tie_break()], "m_score",
                       num_partitions=num_partitions)
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
-    return scored.select(
-        "customer_id", "full_name", "email", "country", "recency_days", "total_orders",
-        "lifetime_revenue", "r_score", "f_score", "m_score",
-        total.cast("int").alias("rfm_score"),
-        _label(total, RFM_SEGMENTS, RFM_FLOOR_LABEL).alias("customer_segment"),
-    )
+    return scored.withColumns({
+        "rfm_score": total.cast("int"),
+        "customer_segment": _label(total, RFM_SEGMENTS, RFM_FLOOR_LABEL),
+    })
+
+
+def with_recency(summary: DataFrame, as_of: _dt.date) -> DataFrame:
+    return summary.withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last_order_date")))
+
+
+def rfm_segments(summary: DataFrame, as_of: _dt.date | None = None,
+                 num_partitions: int | None = None) -> DataFrame:
+    """Quintile scores and a segment for every customer row with orders.
+
+    ``as_of`` fixes "today" once for the run (default: the current date on the
+    driver); it shifts every recency equally and changes no score.  Ties break
+    by customer_id, then name, email and country.  Each score is computed with
+    the distributed tile operator, so no step gathers all customers into one
+    task.
+    """
+    as_of = as_of or _dt.date.today()
+    buyers = with_recency(summary.where(F.col("total_orders") > 0), as_of).select(*RFM_COLUMNS[:7])
+    return score_rfm(buyers, num_partitions).select(*RFM_COLUMNS)
+
+
+CUSTOMER_360_COLUMNS = [
+    "customer_id", "full_name", "email", "country", "total_orders", "lifetime_revenue",
+    "avg_order_value", "predicted_clv", "clv_segment", "recency_days", "rfm_score", "customer_segment",
+]
+
+
+def customer_360(summary: DataFrame, as_of: _dt.date, num_partitions: int | None = None) -> DataFrame:
+    """One row per customer row: lifetime statistics, value tier and RFM segment.
+
+    Value and RFM columns are computed on the customer rows themselves, so
+    each row carries its own scores and nothing has to be matched back.
+    Customers without orders have NULL RFM columns.
+    """
+    valued = with_lifetime_value(summary)
+    buyers = score_rfm(with_recency(valued.where(F.col("total_orders") > 0), as_of), num_partitions)
+    others = (valued.where(~(F.col("total_orders") > 0))
+              .withColumns({"recency_days": F.lit(None).cast("int"), "rfm_score": F.lit(None).cast("int"),
+                            "customer_segment": F.lit(None).cast("string")}))
+    return buyers.select(*CUSTOMER_360_COLUMNS).unionByName(others.select(*CUSTOMER_360_COLUMNS))
 
 
 def rfm_segments_by_window(summary: DataFrame, as_of: _dt.date) -> DataFrame:
@@ -138,8 +168,7 @@ def _duck_cents(expr: str) -> str:
     return f"cast(cast({expr} as decimal(30,0)) * 0.01 as decimal(20,2))"
 
 
-LIFETIME_VALUE_CTE = f"""
-{CUSTOMER_SUMMARY_CTE},
+LIFETIME_VALUE_PARTS = f"""
 clv_days as (
     select *, case when customer_lifespan_days > 0 then customer_lifespan_days else 365 end as d
     from dim_customers
@@ -164,12 +193,13 @@ customer_lifetime_value as (
 )
 """
 
+LIFETIME_VALUE_CTE = f"{CUSTOMER_SUMMARY_CTE}, {LIFETIME_VALUE_PARTS}"
+
 LIFETIME_VALUE_SQL = f"with {LIFETIME_VALUE_CTE} select * from customer_lifetime_value"
 
 _DUCK_TIE = "customer_id asc nulls first, full_name asc nulls first, email asc nulls first, country asc nulls first"
 
-RFM_SEGMENTS_CTE = f"""
-{CUSTOMER_SUMMARY_CTE},
+RFM_SEGMENTS_PARTS = f"""
 rfm_buyers as (
     select customer_id, full_name, email, country,
            cast(date_diff('day', last_order_date, date '2025-01-01') as integer) as recency_days,
@@ -196,4 +226,9 @@ rfm_segmentation as (
 )
 """
 
+RFM_SEGMENTS_CTE = f"{CUSTOMER_SUMMARY_CTE}, {RFM_SEGMENTS_PARTS}"
+
 RFM_SEGMENTS_SQL = f"with {RFM_SEGMENTS_CTE} select * from rfm_segmentation"
+
+# Every model as one chain of common table expressions, for report SQL.
+ALL_MODELS_CTE = f"{CUSTOMER_SUMMARY_CTE}, {PRODUCT_SUMMARY_PARTS}, {LIFETIME_VALUE_PARTS}, {RFM_SEGMENTS_PARTS}"

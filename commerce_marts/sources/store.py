@@ -69,8 +69,10 @@ class MartStore:
         versions = self.complete_versions(layer, name)
         return versions[-1] if versions else None
 
-    def has_version_of_run(self, layer: str, name: str, run_id: str) -> bool:
-        return any(v.startswith(f"{run_id}-") for v in self.complete_versions(layer, name))
+    def version_of_run(self, layer: str, name: str, run_id: str) -> str | None:
+        """The newest complete version written by the run ``run_id``, if any."""
+        versions = [v for v in self.complete_versions(layer, name) if v.startswith(f"{run_id}-")]
+        return versions[-1] if versions else None
 
     def write(self, df: DataFrame, layer: str, name: str, run_id: str | None = None,
               partition_by: list[str] | None = None) -> str:
