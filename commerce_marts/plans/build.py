@@ -54,9 +54,17 @@ def load_raw_tables(spark: SparkSession, sources: dict[str, DataFrame], store: M
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def stored_raw_tables(store: MartStore) -> dict[str, DataFrame]:
-    """The raw tables as last loaded."""
-    return {name: store.read("raw", name, schema=schema) for name, schema in RAW_TABLES.items()}
+class StoredRawTables(dict):
+    """The raw tables as last loaded, each read only when first used."""
+
+    def __init__(self, store: MartStore):
+        super().__init__()
+        self.store = store
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = self.store.read("raw", name, schema=RAW_TABLES[name])
+        self[name] = df
+        return df
 
 
 def _mart_builders(models: Models, store: MartStore, as_of: _dt.date,
@@ -112,7 +120,7 @@ def refresh_mart(spark: SparkSession, store: MartStore, name: str, as_of: _dt.da
     customer dimension reads the stored order fact; the order fact and the
     product dimension read the stored raw tables (or ``raw``).
     """
-    models = Models(spark, raw or stored_raw_tables(store), as_of)
+    models = Models(spark, raw or StoredRawTables(store), as_of)
     df = _mart_builders(models, store, as_of)[name]()
     return publish_table(store, df, name)
 
@@ -143,14 +151,10 @@ def build_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild customer_lifetime_value from the stored customer dimension.
-
-    Builds the marts first when no customer dimension is stored yet.
-    """
-    store = MartStore(spark)
-    if store.current_version("marts", "dim_customers") is None:
-        build_all(spark, folder)
-    return refresh_mart(spark, store, "customer_lifetime_value")
+    """Build the marts from the raw exports, then rebuild customer_lifetime_value
+    from the stored customer dimension alone."""
+    build_all(spark, folder)
+    return refresh_mart(spark, MartStore(spark), "customer_lifetime_value")
 
 
 def export_fct_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
