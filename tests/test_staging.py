@@ -57,3 +57,13 @@ def test_quantity_rounds_half_away_and_line_total_exact(spark):
     assert got[4] == (-2, Decimal("-2.00"))
     assert got[5] == (None, None)
     assert got[6] == (1, None)
+
+
+def test_bad_order_date_fails_even_without_ansi(spark):
+    raw = orders(spark, [(1, 1, "2021-02-30", "completed", None)])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException):
+            clean_orders(raw).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
