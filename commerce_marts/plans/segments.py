@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions.money import MONEY, round_div, to_cents
 from commerce_marts.operators.tiles import add_tile
+from commerce_marts.session import durable
 from commerce_marts.plans.marts import CUSTOMER_SUMMARY_CTE, PRODUCT_SUMMARY_PARTS
 from commerce_marts.plans.staging import duck_round_div
 
@@ -128,7 +129,8 @@ def customer_360(summary: DataFrame, as_of: _dt.date, num_partitions: int | None
     each row carries its own scores and nothing has to be matched back.
     Customers without orders have NULL RFM columns.
     """
-    valued = with_lifetime_value(summary)
+    # Both branches read the customer rows; materialise them once.
+    valued = durable(with_lifetime_value(summary))
     buyers = score_rfm(with_recency(valued.where(F.col("total_orders") > 0), as_of), num_partitions)
     others = (valued.where(~(F.col("total_orders") > 0))
               .withColumns({"recency_days": F.lit(None).cast("int"), "rfm_score": F.lit(None).cast("int"),
