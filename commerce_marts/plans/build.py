@@ -125,6 +125,17 @@ def refresh_mart(spark: SparkSession, store: MartStore, name: str, as_of: _dt.da
     return publish_table(store, df, name)
 
 
+def publish_model(store: MartStore, name: str, transform: Callable[..., DataFrame], *inputs: DataFrame,
+                  layer: str = "marts") -> DataFrame:
+    """Run a user-written transformation of DataFrames and store its result as a table.
+
+    ``transform`` composes DataFrame operations (it runs on the driver only
+    to build the plan); the stored table is returned as read back, so later
+    models read the stored rows rather than recomputing them.
+    """
+    return publish_table(store, transform(*inputs), name, layer=layer)
+
+
 def export_orders_by_month(store: MartStore, facts: DataFrame, name: str = "fct_orders_by_month") -> DataFrame:
     """Store the order fact partitioned by order month; return it as read back.
 
