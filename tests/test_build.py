@@ -53,3 +53,33 @@ def test_partitioned_export_reads_back_whole_and_by_month(spark, smallest, tmp_p
     assert _same(one.select(*expected.columns), expected.where(F.col("order_month") == F.lit(month)))
     again = export_orders_by_month(store, facts)
     assert _same(again, out)
+
+
+def test_incremental_refresh_equals_full_rebuild_on_merged_orders(spark, smallest, tmp_path):
+    from commerce_marts.plans.changes import merge_order_updates, refresh_orders_incrementally
+
+    raw = {name: read_table(spark, smallest, name) for name in RAW_TABLES}
+    updates = read_table(spark, smallest, "order_updates")
+    store = MartStore(spark, str(tmp_path))
+    build_marts(spark, raw, store)
+    refresh_orders_incrementally(store, raw, updates)
+    merged = Models(spark, {**raw, "raw_orders": merge_order_updates(raw["raw_orders"], updates)})
+    assert _same(store.read("marts", "fct_orders"), merged.fct_orders())
+    assert _same(store.read("marts", "dim_customers"), merged.dim_customers())
+
+
+def test_refresh_replaces_only_the_named_mart(spark, smallest, tmp_path):
+    from commerce_marts.plans.build import refresh_mart
+
+    raw = {name: read_table(spark, smallest, name) for name in RAW_TABLES}
+    store = MartStore(spark, str(tmp_path))
+    build_marts(spark, raw, store)
+    before = {name: store.current_version("marts", name) for name in MARTS}
+    first = refresh_mart(spark, store, "customer_lifetime_value")
+    second = refresh_mart(spark, store, "customer_lifetime_value")
+    after = {name: store.current_version("marts", name) for name in MARTS}
+    assert after["customer_lifetime_value"] != before["customer_lifetime_value"]
+    assert {k: v for k, v in after.items() if k != "customer_lifetime_value"} == \
+        {k: v for k, v in before.items() if k != "customer_lifetime_value"}
+    assert _same(first, second)
+    assert _same(first, store.read("marts", "customer_lifetime_value", before["customer_lifetime_value"]))
