@@ -2,6 +2,8 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -86,3 +88,23 @@ def test_sequence_within_matches_windows_on_a_hot_group(spark):
                      F.lag("d").over(w).alias("prev"))
     cols = ["g", "d", "id", "x", "n", "size", "run", "prev"]
     assert sorted(tuple(r) for r in got.select(cols).collect()) == sorted(tuple(r) for r in want.select(cols).collect())
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([None, 1, 2, 3]), st.integers(0, 5), st.one_of(st.none(), st.integers(-9, 9))),
+                max_size=80),
+       st.integers(1, 9))
+def test_sequence_within_random_groups_equals_windows(spark, data, parts):
+    rows = [(g, d, i, x) for i, (g, d, x) in enumerate(data)]
+    df = spark.createDataFrame(rows, "g bigint, d int, id bigint, x int")
+    order = [F.col("d").asc(), F.col("id").asc()]
+    got = sequence_within(df, ["g"], order, number_col="n", size_col="size", running={"run": F.col("x")},
+                          previous={"prev": F.col("x")}, num_partitions=parts)
+    w = Window.partitionBy("g").orderBy("d", "id")
+    want = df.select("*", F.row_number().over(w).alias("n"),
+                     F.count(F.lit(1)).over(Window.partitionBy("g")).alias("size"),
+                     F.sum(F.coalesce("x", F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"),
+                     F.lag("x").over(w).alias("prev"))
+    cols = ["g", "d", "id", "x", "n", "size", "run", "prev"]
+    key = lambda r: tuple((v is None, v) for v in r)
+    assert sorted(map(tuple, got.select(cols).collect()), key=key) == sorted(map(tuple, want.select(cols).collect()), key=key)
