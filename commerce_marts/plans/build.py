@@ -108,7 +108,11 @@ def build_marts(spark: SparkSession, raw: dict[str, DataFrame], store: MartStore
         summary.append((name, "marts", "table", store.read("marts", name, version)))
         if on_model_built:
             on_model_built(name)
-    rows = [(name, layer, kind, df.count()) for name, layer, kind, df in summary]
+    # The intermediate view holds exactly the rows of the stored order fact, whose count
+    # Parquet answers without recomputing the enrichment.
+    tables = {name: df for name, _, kind, df in summary if kind == "table"}
+    rows = [(name, layer, kind, (tables["fct_orders"] if name == "int_orders_enriched" else df).count())
+            for name, layer, kind, df in summary]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 

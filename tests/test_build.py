@@ -19,7 +19,8 @@ def test_resumed_build_equals_uninterrupted_build(spark, smallest, tmp_path):
     raw = {name: read_table(spark, smallest, name) for name in RAW_TABLES}
     whole = MartStore(spark, str(tmp_path / "whole"))
     summary = {r.model: r for r in build_marts(spark, raw, whole).collect()}
-    assert summary["stg_orders"].rows == raw["raw_orders"].count()
+    assert summary["stg_orders"].rows == summary["int_orders_enriched"].rows == raw["raw_orders"].count()
+    assert summary["dim_customers"].rows == raw["raw_customers"].count()
     assert (summary["fct_orders"].layer, summary["fct_orders"].kind) == ("marts", "table")
     assert (summary["stg_orders"].layer, summary["stg_orders"].kind) == ("staging", "view")
 
