@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions.dates import month_start, week_start
 from commerce_marts.functions.keys import category_key, country_key, is_kept_status
-from commerce_marts.functions.money import MONEY, TOTAL, exact_mean_agg, round_money
+from commerce_marts.functions.money import TOTAL, exact_mean_agg, round_money
 from commerce_marts.operators.sequence import sequence_within
 
 
