@@ -50,3 +50,11 @@ def test_rfm_gathers_only_partition_counts_into_one_task(spark, smallest):
         if "Exchange SinglePartition" in line:
             below = "\n".join(lines[i + 1:i + 3])
             assert "_groupingexpression" in below or "_part" in below
+
+
+def test_top_products_are_cut_to_ten_per_category_before_the_shuffle(spark, smallest):
+    from commerce_marts.plans.reports import top_products_per_category
+
+    plan = _plan(top_products_per_category(Models.from_folder(spark, smallest).dim_products()))
+    exchange = plan.index("Exchange hashpartitioning(category")
+    assert "WindowGroupLimit" in plan[exchange:]
