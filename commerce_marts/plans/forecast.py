@@ -45,9 +45,15 @@ def purchase_histories(facts: DataFrame, as_of: _dt.date) -> DataFrame:
         (F.datediff(F.lit(as_of), "first") / 7.0).alias("T"), "avg_order_value")
 
 
+# Parameters used when there is no history to fit (a neutral population).
+UNFITTED = {"r": 1.0, "alpha": 1.0, "a": 1.0, "b": 1.0}
+
+
 def fit_model(histories: DataFrame, sample_size: int = FIT_SAMPLE, seed: int = 5) -> dict[str, float]:
     """Fit BG/NBD on at most about ``sample_size`` histories, grouped into weighted distinct rows."""
     total = histories.count()
+    if total == 0:
+        return dict(UNFITTED)
     part = histories if total <= sample_size else histories.sample(fraction=sample_size / total, seed=seed)
     grouped = part.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n"))
     return bgnbd.fit(grouped.toPandas())

@@ -56,3 +56,14 @@ def test_forecast_covers_every_buyer(spark, smallest):
     assert out.where(F.col("p_alive").isNull() | (F.col("p_alive") < 0) | (F.col("p_alive") > 1)
                      | (F.col("expected_purchases") < 0)).count() == 0
     assert out.count() == out.select("customer_id").distinct().count() > 0
+
+
+def test_forecast_of_no_orders_is_empty(spark):
+    from commerce_marts.plans.forecast import fit_model, forecast_purchases, purchase_histories
+    from commerce_marts.plans.models import Models
+    from commerce_marts.plans.segments import DEFAULT_AS_OF
+    from tests.builders import raw
+
+    facts = Models(spark, raw(spark)).fct_orders()
+    histories = purchase_histories(facts, DEFAULT_AS_OF)
+    assert forecast_purchases(histories, fit_model(histories)).count() == 0
