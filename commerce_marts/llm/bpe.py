@@ -22,6 +22,7 @@ import os
 import unicodedata
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,6 +67,7 @@ class BytePairCodec:
         self._words = regex.compile(split["pattern"]["Regex"].replace(r"[^\s", f"[^{_WHITE_SPACE}"))
         self._symbols = byte_symbols()
         self._pieces: dict[bytes, tuple[int, bytes, bytes]] = {}
+        self._piece_ids: dict[bytes, bytes] = {}
         self._known_words: dict[str, tuple[int, ...]] = {}
 
     def merge(self, word: str) -> list[str]:
@@ -133,6 +135,18 @@ class BytePairCodec:
         """The vocabulary strings of the ids, one space between them."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
+    def encode_all(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        split = [text.split() for text in texts]
+        used = set().union(*split)
+        known = self._piece_ids
+        for piece in used - known.keys():
+            known[piece] = np.array(self.encode(piece.decode("utf-8", "replace")), np.int32).tobytes()
+        encoded = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
+        if len(known) > REMEMBERED_PIECES:
+            self._piece_ids = {piece: known[piece] for piece in used}
+        return encoded
+
     def digests(self, texts: list[bytes]) -> list[list]:
         """For each text: its number of tokens, and the SHA-256 of its ids and of its decoded text."""
         split = [text.split() for text in texts]
@@ -162,8 +176,7 @@ def codec(tokenizer_file: str) -> BytePairCodec:
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", output: str = "token_ids") -> DataFrame:
     """Adds the array of token ids of every text; missing and empty texts have an empty array."""
-    run = text_function(lambda texts: [[codec(tokenizer_file).encode(t.decode("utf-8", "replace")) for t in texts]],
-                        "ids array<int>")
+    run = text_function(lambda texts: [codec(tokenizer_file).encode_all(texts)], "ids array<int>")
     return docs.withColumn(output, run(F.col(text_col))["ids"])
 
 
