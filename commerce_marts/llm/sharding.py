@@ -84,7 +84,7 @@ def assign_shards(rows: DataFrame, group: str, size: str, shards: int = SHARDS)
     item = F.coalesce("_item", F.pmod(F.xxhash64(group), F.lit(BUNDLES)))
     placed = rows.join(named, rows[group] == named["_group"], "left").withColumn("_item", item).drop("_group")
     items = placed.groupBy(F.col("_item").alias("item")).agg(F.sum(size).alias("size"))
-    dealt = durable(items.coalesce(1).mapInPandas(_deal(shards), "item long, shard int"))
+    dealt = durable(items.repartition(1).mapInPandas(_deal(shards), "item long, shard int"))
     placed = durable(placed.join(F.broadcast(dealt), placed["_item"] == dealt["item"]).drop("item", "_item"))
     # A slot is the place within the rows' stored partition plus the rows of earlier partitions.
     counts = placed.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_n"))
