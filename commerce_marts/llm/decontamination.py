@@ -7,7 +7,7 @@ latent space.  Overlapping windows of every document are projected into
 it and compared by cosine.  A candidate is a leak if the item and the text
 around the window share a long enough common subsequence of words, and the
 text has the item's answer too: the answer column if there is one, else
-the item's rarest words.
+the rarer half of the item's words.
 
 A window whose words outside the benchmark outweigh the others can't
 reach the cosine, so it is passed over before any projection; nearly all
@@ -188,9 +188,9 @@ def _build(docs: DataFrame, rows: list[tuple], text_col: str) -> Searcher | None
     found, documents = document_frequencies(docs, searcher.numbers, text_col)
     searcher.weights = np.log((documents + 1) / (np.append(found, 0) + 0.5)).clip(0.01).astype(np.float32)
     for i, (item_id, words, answer) in enumerate(items):
-        if not answer:  # the rarest quarter of its words
+        if not answer:  # the rarer half of its words
             rarest = sorted(set(words), key=lambda w: (-searcher.weights[searcher.numbers[w]], w))
-            items[i] = (item_id, words, rarest[:max(1, len(rarest) // 4)])
+            items[i] = (item_id, words, rarest[:(len(rarest) + 1) // 2])
     cut = [(i, words[at:at + PASSAGE_WORDS]) for i, (_, words, _) in enumerate(items)
            for at in range(0, max(1, len(words) - PASSAGE_WORDS // 2), PASSAGE_WORDS // 2)]
     for at in range(0, len(cut), GROUP_PASSAGES):

@@ -28,6 +28,7 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 GOOD, BAD, ABSTAIN = 1, 2, 0
+START_ON_GOOD, START_ON_BAD, PRIOR_VOTES = 0.99, 0.5, 10
 RULES = ("symbols", "repetition", "variety", "capitals", "short_words", "shouting", "repeated_lines", "word_length",
          "stutter")
 _LETTERS = bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B))
@@ -108,20 +109,21 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, tolerance: flo
     A rule has two accuracies where it votes: how often it is right on good
     texts, and on bad ones (junk comes in kinds, and a rule knows only some).
     Returns the share of good texts, both accuracies of each rule and each
-    pattern's posterior probability of a good text.  A pseudo-count for either
-    vote keeps accuracies inside (0, 1).  A rule is never taken to be worse
-    than chance, so a bad vote never speaks for a text.
+    pattern's posterior probability of a good text.  The starting values, by
+    which two bad votes outweigh the rest, count as ``PRIOR_VOTES`` votes of each
+    rule.  A rule is never taken to be worse than chance on good texts or
+    over all, so a bad vote never speaks for a text.
     """
     good, bad = (patterns == GOOD).astype(float), (patterns == BAD).astype(float)
-    share, on_good, on_bad = 0.8, np.full(patterns.shape[1], 0.95), np.full(patterns.shape[1], 0.5)
+    share, on_good, on_bad = 0.8, np.full(patterns.shape[1], START_ON_GOOD), np.full(patterns.shape[1], START_ON_BAD)
     while True:
         for_good = np.log(on_good / (1 - on_bad))
         for_bad = np.log((1 - on_good) / on_bad)
         logit = np.log(share / (1 - share)) + good @ for_good + bad @ for_bad
         posterior = 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
         of_good, of_bad = counts * posterior, counts * (1 - posterior)
-        new_good = (of_good @ good + 1) / (of_good @ (good + bad) + 2)
-        new_bad = np.maximum((of_bad @ bad + 1) / (of_bad @ (good + bad) + 2), 1 - new_good)
+        new_good = np.maximum((of_good @ good + PRIOR_VOTES * START_ON_GOOD) / (of_good @ (good + bad) + PRIOR_VOTES), 0.5)
+        new_bad = np.maximum((of_bad @ bad + PRIOR_VOTES * START_ON_BAD) / (of_bad @ (good + bad) + PRIOR_VOTES), 1 - new_good)
         new_share = (of_good.sum() + 1) / (counts.sum() + 2)
         change = max(abs(new_share - share), np.abs(new_good - on_good).max(), np.abs(new_bad - on_bad).max())
         share, on_good, on_bad = new_share, new_good, new_bad
