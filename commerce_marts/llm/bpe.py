@@ -20,6 +20,7 @@ import hashlib
 import json
 import os
 import unicodedata
+from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -30,9 +31,12 @@ from pyspark.sql import functions as F
 from commerce_marts.llm.texts import read_documents, text_function
 
 #: Pieces whose digests' parts, and words whose tokens, a worker remembers between slices.
-REMEMBERED_PIECES = 400_000
-REMEMBERED_WORDS = 600_000
-_POSITION = (1 << 32) - 1
+REMEMBERED_PIECES = 200_000
+REMEMBERED_WORDS = 300_000
+_SLICE_BYTES = 4 << 20
+_ID_BITS = 20
+_POSITION_BITS = 32
+_POSITION = (1 << _POSITION_BITS) - 1
 _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
@@ -58,69 +62,76 @@ class BytePairCodec:
         split = spec["pre_tokenizer"]["pretokenizers"][0]
         if model["type"] != "BPE" or kinds != ["NFC", "Replace", "Lowercase"] or spec["decoder"] is not None or not split["invert"]:
             raise ValueError(f"{tokenizer_file} isn't a lower-case word vocabulary with byte symbols")
-        self.ids: dict[str, int] = model["vocab"]
-        self.word_end = model["end_of_word_suffix"]
-        self.merges = {tuple(m if isinstance(m, list) else m.split(" ")): rank for rank, m in enumerate(model["merges"])}
+        ids: dict[str, int] = model["vocab"]
+        end = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        self.tokens = {i: t for t, i in [*ids.items(), *self.special.items()]}
+        self._id_texts = {i: str(i).encode() for i in self.tokens}
+        self._token_texts = {i: t.encode() for i, t in self.tokens.items()}
+        # By byte: the symbol inside a word, and at its end.
+        self._inside = [ids[s] for s in byte_symbols()]
+        self._last = [ids[s + end] for s in byte_symbols()]
+        merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        self._ranks = {ids[left] << _ID_BITS | ids[right]: rank for rank, (left, right) in enumerate(merges)}
+        self._merged = [ids[left + right] for left, right in merges]
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._words = regex.compile(split["pattern"]["Regex"].replace(r"[^\s", f"[^{_WHITE_SPACE}"))
-        self._symbols = byte_symbols()
         self._pieces: dict[bytes, tuple[int, bytes, bytes]] = {}
         self._piece_ids: dict[bytes, bytes] = {}
-        self._known_words: dict[str, tuple[int, ...]] = {}
+        self._known_words: dict[bytes, list[int]] = {}
 
-    def merge(self, word: str) -> list[str]:
-        """The symbols of a word of byte characters after all merges."""
-        symbols: list[str | None] = [*word[:-1], word[-1] + self.word_end]
+    def merge(self, word: bytes) -> list[int]:
+        """The token ids of one word in lower case."""
+        symbols = [*map(self._inside.__getitem__, word[:-1]), self._last[word[-1]]]
         size = len(symbols)
-        if size == 1:
-            return symbols
-        rank_of = self.merges.get
+        rank_of = self._ranks.get
         # An entry is a rank and a position in one number, so the lowest rank comes first, then the leftmost.
-        queue = [rank << 32 | i for i, pair in enumerate(zip(symbols, symbols[1:], strict=False))
-                 if (rank := rank_of(pair)) is not None]
+        queue = [rank << _POSITION_BITS | i for i in range(size - 1)
+                 if (rank := rank_of(symbols[i] << _ID_BITS | symbols[i + 1])) is not None]
+        if not queue:
+            return symbols
         heapify(queue)
-        after = list(range(1, size + 1))
-        before = list(range(-1, size - 1))
+        merged = self._merged
+        after = [*range(1, size + 1)]
+        before = [*range(-1, size - 1)]
         while queue:
             entry = heappop(queue)
             left = entry & _POSITION
+            rank = entry >> _POSITION_BITS
             right = after[left]
-            if right >= size or rank_of((symbols[left], symbols[right])) != entry >> 32:
+            if right >= size or rank_of(symbols[left] << _ID_BITS | symbols[right]) != rank:
                 continue  # stale: one of the two has merged since
-            symbols[left] = merged = symbols[left] + symbols[right]
-            symbols[right] = None
+            symbols[left] = new = merged[rank]
+            symbols[right] = -1
             following = after[left] = after[right]
             if following < size:
                 before[following] = left
-                if (rank := rank_of((merged, symbols[following]))) is not None:
-                    heappush(queue, rank << 32 | left)
+                if (rank := rank_of(new << _ID_BITS | symbols[following])) is not None:
+                    heappush(queue, rank << _POSITION_BITS | left)
             previous = before[left]
-            if previous >= 0 and (rank := rank_of((symbols[previous], merged))) is not None:
-                heappush(queue, rank << 32 | previous)
-        return [s for s in symbols if s is not None]
+            if previous >= 0 and (rank := rank_of(symbols[previous] << _ID_BITS | new)) is not None:
+                heappush(queue, rank << _POSITION_BITS | previous)
+        return [s for s in symbols if s >= 0]
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        ids = self.ids
-        if not (word.isascii() and word.isprintable()):
-            word = "".join(map(self._symbols.__getitem__, word.encode("utf-8")))
-        return tuple(ids[s] for s in self.merge(word) if s in ids)
+    def _encode_word(self, word: bytes) -> list[int]:
+        known = self._known_words
+        if (ids := known.get(word)) is None:
+            if len(known) >= REMEMBERED_WORDS:
+                known.clear()
+            ids = known[word] = self.merge(word)
+        return ids
 
     def _encode_plain(self, text: str) -> list[int]:
         if text.isascii():
             text = text.lower()
         else:  # letter by letter: no special form at a word's end
             text = "".join(map(str.lower, unicodedata.normalize("NFC", text)))
-        out: list[int] = []
-        known = self._known_words
-        for word in self._words.findall(text):
-            if (ids := known.get(word)) is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                ids = known[word] = self._encode_word(word)
-            out += ids
-        return out
+        return [i for word in self._words.findall(text) for i in self._encode_word(word.encode())]
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        if piece.isalpha():  # A-Z and a-z only: one word
+            return self._encode_word(piece.lower())
+        return self.encode(piece.decode("utf-8", "replace"))
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a text; strings of special tokens become those tokens."""
@@ -141,7 +152,7 @@ class BytePairCodec:
         used = set().union(*split)
         known = self._piece_ids
         for piece in used - known.keys():
-            known[piece] = np.array(self.encode(piece.decode("utf-8", "replace")), np.int32).tobytes()
+            known[piece] = array("i", self._encode_piece(piece)).tobytes()
         encoded = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in split]
         if len(known) > REMEMBERED_PIECES:
             self._piece_ids = {piece: known[piece] for piece in used}
@@ -154,8 +165,9 @@ class BytePairCodec:
         known = self._pieces
         gc.disable()  # the loop makes many small tuples and no cycles
         for piece in used - known.keys():
-            ids = self.encode(piece.decode("utf-8", "replace"))
-            known[piece] = (len(ids), " ".join(map(str, ids)).encode(), self.decode(ids).encode())
+            ids = self._encode_piece(piece)
+            known[piece] = (len(ids), b" ".join(map(self._id_texts.__getitem__, ids)),
+                            b" ".join(map(self._token_texts.__getitem__, ids)))
         gc.enable()
         counts, id_digests, text_digests = [], [], []
         for pieces in split:
@@ -176,7 +188,8 @@ def codec(tokenizer_file: str) -> BytePairCodec:
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", output: str = "token_ids") -> DataFrame:
     """Adds the array of token ids of every text; missing and empty texts have an empty array."""
-    run = text_function(lambda texts: [codec(tokenizer_file).encode_all(texts)], "ids array<int>")
+    run = text_function(lambda texts: [codec(tokenizer_file).encode_all(texts)], "ids array<int>",
+                        _SLICE_BYTES)
     return docs.withColumn(output, run(F.col(text_col))["ids"])
 
 
@@ -188,7 +201,7 @@ def add_encoding_digests(docs: DataFrame, tokenizer_file: str, text_col: str = "
     and empty texts have no tokens and the digests of the empty string.
     """
     run = text_function(lambda texts: codec(tokenizer_file).digests(texts),
-                        "n_tokens long, ids_sha256 string, decoded_sha256 string")
+                        "n_tokens long, ids_sha256 string, decoded_sha256 string", _SLICE_BYTES)
     return docs.withColumn(output, run(F.col(text_col)))
 
 

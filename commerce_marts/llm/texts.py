@@ -32,7 +32,7 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[byte
     yield part
 
 
-def text_function(compute: Callable[[list[bytes]], list], returns: str) -> Callable[[Column], Column]:
+def text_function(compute: Callable[[list[bytes]], list], returns: str, slice_bytes: int = SLICE_BYTES) -> Callable[[Column], Column]:
     """An Arrow function from a text column to a struct column.
 
     ``compute`` gets a list of UTF-8 texts and returns one sequence of values
@@ -42,7 +42,7 @@ def text_function(compute: Callable[[list[bytes]], list], returns: str) -> Calla
 
     def run(texts: pa.Array) -> pa.Array:
         parts = []
-        for part in byte_slices(texts):
+        for part in byte_slices(texts, slice_bytes):
             columns = compute(part) if part else [[] for _ in fields]
             arrays = [pa.array(c, type=f.type) for c, f in zip(columns, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=list(fields)))
