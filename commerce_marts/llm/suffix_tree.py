@@ -103,17 +103,19 @@ class SuffixTree:
     def log10_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """Of each code's last byte after the bytes before it."""
         p = np.full(len(codes), 1 / 256)
-        for length in range(DEPTH + 1):
-            if not len(self.contexts[length]):
+        rows = np.arange(len(codes))  # those whose shorter contexts are all kept
+        for contexts, pairs, counts, totals, kinds, length in zip(
+                self.contexts, self.pairs, self.counts, self.totals, self.kinds, range(DEPTH + 1), strict=True):
+            if not len(contexts):
                 break
-            context = codes >> 8 & _mask(length)
-            at = np.minimum(np.searchsorted(self.contexts[length], context), len(self.contexts[length]) - 1)
-            kept = self.contexts[length][at] == context
-            pair = codes & _mask(length + 1)
-            seen = np.minimum(np.searchsorted(self.pairs[length], pair), len(self.pairs[length]) - 1)
-            n = np.where(self.pairs[length][seen] == pair, self.counts[length][seen], 0)
-            total, kinds = self.totals[length][at], self.kinds[length][at]
-            p = np.where(kept, (n + kinds * p) / (total + kinds), p)
+            context = codes[rows] >> 8 & _mask(length)
+            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
+            kept = contexts[at] == context
+            rows, at = rows[kept], at[kept]
+            pair = codes[rows] & _mask(length + 1)
+            seen = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+            n = np.where(pairs[seen] == pair, counts[seen], 0)
+            p[rows] = (n + kinds[at] * p[rows]) / (totals[at] + kinds[at])
         return np.log10(p)
 
 
@@ -129,6 +131,9 @@ def grow_tree(grams: DataFrame) -> SuffixTree:
             kept = durable(pairs)
         else:
             contexts = pairs.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")).where(F.col("total") >= least)
+            if length > 1:
+                contexts = contexts.join(kept.select(F.col("context").alias("short")).distinct(),
+                                         F.col("context").bitwiseAND(_mask(length - 1)) == F.col("short"), "left_semi")
             shorter = kept.select(F.col("pair").alias("short_pair"), F.col("n").alias("short_n"))
             shorter_totals = kept.groupBy(F.col("context").alias("short")).agg(F.sum("n").alias("short_total"))
             compared = (pairs.join(contexts, "context")
