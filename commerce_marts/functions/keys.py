@@ -15,19 +15,24 @@ def is_kept_status(status: Column) -> Column:
     return status.isNotNull() & (status != F.lit(CANCELLED))
 
 
+def trimmed(text: Column) -> Column:
+    """The text without white space of any kind around it."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def country_key(country: Column) -> Column:
     """Trimmed, upper-cased country; 'UNKNOWN' when missing or empty."""
-    key = F.upper(F.trim(country))
+    key = F.upper(trimmed(country))
     return F.when(key.isNull() | (key == ""), F.lit("UNKNOWN")).otherwise(key)
 
 
 def category_key(category: Column) -> Column:
     """Trimmed, lower-cased product category; 'unknown' when missing or empty."""
-    key = F.lower(F.trim(category))
+    key = F.lower(trimmed(category))
     return F.when(key.isNull() | (key == ""), F.lit("unknown")).otherwise(key)
 
 
 def email_key(email: Column) -> Column:
     """Trimmed, lower-cased email; NULL when missing or empty."""
-    key = F.lower(F.trim(email))
+    key = F.lower(trimmed(email))
     return F.when(key == "", F.lit(None)).otherwise(key)

@@ -44,7 +44,7 @@ def pair_affinity(lines: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame
     b = frequent.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b"))
     return (pairs.join(a, "product_a").join(b, "product_b")
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
-                    (F.col("orders_together") * F.lit(total) / (F.col("orders_a") * F.col("orders_b")))
+                    (F.col("orders_together").cast("double") * float(total) / (F.col("orders_a").cast("double") * F.col("orders_b")))
                     .cast("double").alias("lift")))
 
 

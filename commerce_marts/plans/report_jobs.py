@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.plans import history, reports
 from commerce_marts.plans.models import Models
-from commerce_marts.plans.segments import ALL_MODELS_CTE, DEFAULT_AS_OF, customer_360 as build_customer_360
+from commerce_marts.plans.segments import DEFAULT_AS_OF, customer_360 as build_customer_360
 from commerce_marts.plans.staging import duck_round_div
 from commerce_marts.sources.store import MartStore, publish_table
 
@@ -153,11 +153,6 @@ def order_value_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw tables.
 
-_KEPT = "status is not null and status <> 'cancelled'"
-_MONTH = "cast(date_trunc('month', order_date) as date)"
-_COUNTRY = "coalesce(nullif(upper(trim(country)), ''), 'UNKNOWN')"
-_CATEGORY = "coalesce(nullif(lower(trim(category)), ''), 'unknown')"
-
 
 def _mean_cents(col: str) -> str:
     return (f"cast(cast({duck_round_div(f'cast(sum({col}) * 100 as hugeint)', f'count({col})')} as decimal(30,0))"
@@ -166,345 +161,3 @@ def _mean_cents(col: str) -> str:
 
 def _sum(col: str) -> str:
     return f"cast(coalesce(sum({col}), 0) as decimal(24,2))"
-
-
-MONTHLY_REVENUE_SQL = f"""
-with {ALL_MODELS_CTE}
-select {_MONTH} as month, count(*) as orders, count(distinct customer_id) as buyers,
-       {_sum('order_total')} as revenue, {_sum('order_profit')} as profit,
-       {_mean_cents('order_total')} as avg_order_value
-from int_orders_enriched where {_KEPT} and order_date is not null group by all
-"""
-
-REVENUE_BY_COUNTRY_MONTH_SQL = f"""
-with {ALL_MODELS_CTE}
-select {_COUNTRY} as country, {_MONTH} as month, count(*) as orders, {_sum('order_total')} as revenue
-from int_orders_enriched o left join stg_customers c on o.customer_id = c.customer_id
-where {_KEPT} and order_date is not null group by all
-"""
-
-CATEGORY_PERFORMANCE_SQL = f"""
-with {ALL_MODELS_CTE}
-select {_CATEGORY} as category, count(*) as products, cast(coalesce(sum(total_units_sold), 0) as bigint) as units,
-       {_sum('total_revenue')} as revenue, {_mean_cents('margin_pct')} as avg_margin_pct
-from dim_products group by all
-"""
-
-TOP_CUSTOMERS_SQL = f"""
-with {ALL_MODELS_CTE}
-select cast(row_number() over (order by lifetime_revenue desc, customer_id asc nulls first,
-                                full_name asc nulls first, email asc nulls first) as integer) as rank,
-       customer_id, full_name, email, lifetime_revenue, total_orders
-from dim_customers
-order by rank limit 100
-"""
-
-TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
-with {ALL_MODELS_CTE},
-ranked as (
-    select {_CATEGORY} as category, product_id, product_name, total_revenue, total_units_sold,
-           cast(row_number() over (partition by {_CATEGORY} order by total_revenue desc, product_id asc nulls first,
-                                   product_name asc nulls first, price asc nulls first) as integer) as rank
-    from dim_products
-)
-select category, rank, product_id, product_name, total_revenue, total_units_sold from ranked where rank <= 10
-"""
-
-CUSTOMER_360_SQL = f"""
-with {ALL_MODELS_CTE},
-clv_numbered as (
-    select *, row_number() over (partition by customer_id, full_name, email, country) as k
-    from customer_lifetime_value),
-rfm_numbered as (
-    select *, row_number() over (partition by customer_id, full_name, email, country) as k
-    from rfm_segmentation)
-select c.customer_id, c.full_name, c.email, c.country, c.total_orders, c.lifetime_revenue, c.avg_order_value,
-       c.predicted_clv, c.clv_segment, r.recency_days, r.rfm_score, r.customer_segment
-from clv_numbered c left join rfm_numbered r
-  on c.customer_id is not distinct from r.customer_id and c.full_name is not distinct from r.full_name
- and c.email is not distinct from r.email and c.country is not distinct from r.country and c.k = r.k
-"""
-
-RFM_SEGMENT_SUMMARY_SQL = f"""
-with {ALL_MODELS_CTE}
-select customer_segment, count(*) as customers,
-       cast(count(*) as double) / (select count(*) from rfm_segmentation) as share,
-       cast(avg(recency_days) as double) as avg_recency_days,
-       cast(avg(total_orders) as double) as avg_total_orders,
-       {_sum('lifetime_revenue')} as revenue
-from rfm_segmentation group by all
-"""
-
-CLV_TIER_BY_COUNTRY_SQL = f"""
-with {ALL_MODELS_CTE}
-select {_COUNTRY} as country, clv_segment, count(*) as customers, {_sum('lifetime_revenue')} as revenue,
-       {_mean_cents('predicted_clv')} as avg_predicted_clv
-from customer_lifetime_value group by all
-"""
-
-_BUYER_ORDERS = f"""
-buyer_orders as (
-    select * from int_orders_enriched
-    where {_KEPT} and customer_id is not null and order_date is not null
-)"""
-
-COHORT_RETENTION_SQL = f"""
-with {ALL_MODELS_CTE}, {_BUYER_ORDERS},
-active as (select distinct customer_id, {_MONTH} as month from buyer_orders),
-cohorts as (select customer_id, min(month) as cohort_month from active group by customer_id),
-sizes as (select cohort_month, count(*) as cohort_size from cohorts group by cohort_month)
-select c.cohort_month, cast(date_diff('month', c.cohort_month, a.month) as integer) as month_offset,
-       s.cohort_size, count(*) as active_customers,
-       cast(count(*) as double) / s.cohort_size as retention
-from active a join cohorts c using (customer_id) join sizes s using (cohort_month)
-group by c.cohort_month, month_offset, s.cohort_size
-"""
-
-CUSTOMER_ORDER_SEQUENCE_SQL = f"""
-with {ALL_MODELS_CTE}, {_BUYER_ORDERS},
-seq as (
-    select customer_id, order_id, order_date, order_total,
-           row_number() over w as order_seq,
-           lag(order_date) over w as prev_date,
-           sum(coalesce(order_total, 0)) over (w rows between unbounded preceding and current row) as running
-    from buyer_orders
-    window w as (partition by customer_id order by order_date asc nulls first, order_id asc nulls first,
-                 shipping_date asc nulls first, status asc nulls first, order_total asc nulls first,
-                 order_cost asc nulls first, order_profit asc nulls first, total_items asc nulls first,
-                 distinct_products asc nulls first, days_to_ship asc nulls first)
-)
-select customer_id, cast(order_seq as integer) as order_seq, order_id, order_date,
-       cast(date_diff('day', prev_date, order_date) as integer) as days_since_prev,
-       cast(running as decimal(24,2)) as running_revenue
-from seq
-"""
-
-INTER_PURCHASE_INTERVAL_SQL = f"""
-with {ALL_MODELS_CTE}, {_BUYER_ORDERS},
-gaps as (
-    select customer_id, order_date,
-           date_diff('day', lag(order_date) over (partition by customer_id order by order_date), order_date) as gap
-    from buyer_orders
-)
-select customer_id, count(*) as orders,
-       cast(date_diff('day', min(order_date), max(order_date)) as double) / (count(*) - 1) as mean_gap_days,
-       cast(coalesce(max(gap), 0) as integer) as max_gap_days
-from gaps group by customer_id having count(*) >= 2
-"""
-
-SHIPPING_PERFORMANCE_SQL = f"""
-with {ALL_MODELS_CTE}
-select {_MONTH} as month, count(*) as orders, count(days_to_ship) as shipped,
-       cast(avg(days_to_ship) as double) as avg_days_to_ship,
-       count(*) filter (where days_to_ship between 0 and 3) as within_3_days,
-       count(*) filter (where days_to_ship < 0) as negative_lag
-from int_orders_enriched where order_date is not null group by all
-"""
-
-CANCELLATION_RATE_SQL = f"""
-with {ALL_MODELS_CTE}
-select {_MONTH} as month, count(*) as orders,
-       count(*) filter (where status = 'cancelled') as cancelled,
-       count(*) filter (where lower(trim(status)) = 'cancelled') as cancelled_any_form,
-       cast(count(*) filter (where status = 'cancelled') as double) / count(*) as cancel_rate
-from stg_orders where order_date is not null group by all
-"""
-
-DISCOUNT_DEPTH_SQL = f"""
-with {ALL_MODELS_CTE}
-select i.product_id, count(*) as lines,
-       count(*) filter (where i.unit_price < p.price) as discounted_lines,
-       avg(case when p.price > 0 and i.unit_price is not null
-                then cast(p.price - i.unit_price as double) / cast(p.price as double) * 100 end) as avg_discount_pct
-from stg_order_items i join stg_products p on i.product_id = p.product_id
-group by i.product_id
-"""
-
-_SALES_LINES = f"""
-sales_lines as (
-    select i.*, o.customer_id, o.order_date
-    from stg_order_items i join stg_orders o on i.order_id = o.order_id
-    where o.status is not null and o.status <> 'cancelled'
-)"""
-
-REVENUE_ROLLUP_SQL = f"""
-with {ALL_MODELS_CTE}, {_SALES_LINES},
-keyed as (
-    select {_COUNTRY} as country, {_CATEGORY} as category, s.line_total, s.quantity
-    from sales_lines s left join stg_customers c on s.customer_id = c.customer_id
-    left join stg_products p on s.product_id = p.product_id
-)
-select country, category, {_sum('line_total')} as revenue, cast(coalesce(sum(quantity), 0) as bigint) as units
-from keyed group by rollup (country, category)
-"""
-
-_PIVOT = [("apparel", "apparel"), ("automotive", "automotive"), ("beauty", "beauty"), ("books", "books"),
-          ("electronics", "electronics"), ("garden", "garden"), ("grocery", "grocery"),
-          ("home_and_kitchen", "home & kitchen"), ("office", "office"), ("pet_supplies", "pet supplies"),
-          ("services", "services"), ("sports", "sports"), ("toys", "toys")]
-
-MONTHLY_CATEGORY_PIVOT_SQL = f"""
-with {ALL_MODELS_CTE}, {_SALES_LINES},
-keyed as (
-    select {_MONTH} as month, lower(trim(p.category)) as key, s.line_total
-    from sales_lines s left join stg_products p on s.product_id = p.product_id
-    where s.order_date is not null
-)
-select month,
-       {", ".join(f"cast(coalesce(sum(line_total) filter (where key = '{k}'), 0) as decimal(24,2)) as {n}" for n, k in _PIVOT)},
-       cast(coalesce(sum(line_total) filter (where key is null or key not in ({", ".join(f"'{k}'" for _, k in _PIVOT)})), 0)
-            as decimal(24,2)) as other
-from keyed group by month
-"""
-
-_TIE = "customer_id asc nulls first, full_name asc nulls first, email asc nulls first, country asc nulls first"
-
-
-def _history_sql(ends_clause: str) -> str:
-    return f"""
-with {ALL_MODELS_CTE},
-ends as (select cast(e as date) as month_end from ({ends_clause}) t(e)),
-stats as (
-    select e.month_end, o.customer_id, count(*) as total_orders, round(sum(o.order_total), 2) as revenue,
-           max(o.order_date) as last_order_date
-    from int_orders_enriched o join ends e on o.order_date <= e.month_end
-    where o.status is not null and o.status <> 'cancelled' and o.order_date is not null
-    group by all
-),
-rows_at as (
-    select s.month_end, c.customer_id, c.full_name, c.email, c.country,
-           cast(date_diff('day', s.last_order_date, s.month_end) as integer) as recency_days,
-           cast(s.total_orders as bigint) as total_orders,
-           cast(coalesce(s.revenue, 0) as decimal(20,2)) as lifetime_revenue
-    from stats s join stg_customers c on s.customer_id = c.customer_id
-),
-scored as (
-    select *,
-      cast(ntile(5) over (partition by month_end order by recency_days desc nulls last, {_TIE}) as integer) as r_score,
-      cast(ntile(5) over (partition by month_end order by total_orders asc, {_TIE}) as integer) as f_score,
-      cast(ntile(5) over (partition by month_end order by lifetime_revenue asc, {_TIE}) as integer) as m_score
-    from rows_at
-),
-history as (
-    select month_end, customer_id, recency_days, total_orders, lifetime_revenue, r_score, f_score, m_score,
-           cast(r_score + f_score + m_score as integer) as rfm_score,
-           case when r_score + f_score + m_score >= 13 then 'Champions'
-                when r_score + f_score + m_score >= 10 then 'Loyal Customers'
-                when r_score + f_score + m_score >= 7 then 'Potential Loyalists'
-                when r_score + f_score + m_score >= 4 then 'At Risk'
-                else 'Lost' end as customer_segment
-    from scored
-)"""
-
-
-RFM_HISTORY_SQL = _history_sql(
-    "select last_day(d) from range(date '2021-01-01', date '2025-01-01', interval 1 month) r(d)"
-) + " select * from history"
-
-SEGMENT_MIGRATION_SQL = _history_sql("values (date '2024-06-30'), (date '2024-12-31')") + """,
-single as (select customer_id from stg_customers group by customer_id having count(*) = 1),
-a as (select customer_id, customer_segment from history where month_end = date '2024-06-30'),
-b as (select customer_id, customer_segment from history where month_end = date '2024-12-31')
-select coalesce(a.customer_segment, 'New') as from_segment, b.customer_segment as to_segment, count(*) as customers
-from b join single using (customer_id) left join a using (customer_id)
-group by all
-"""
-
-NEW_VS_RETURNING_SQL = f"""
-with {ALL_MODELS_CTE}, {_BUYER_ORDERS},
-firsts as (select customer_id, min({_MONTH}) as first_month from buyer_orders group by customer_id),
-monthly as (select customer_id, {_MONTH} as month, sum(order_total) as revenue from buyer_orders group by all)
-select m.month,
-       count(*) filter (where m.month = f.first_month) as new_customers,
-       count(*) filter (where m.month > f.first_month) as returning_customers,
-       cast(coalesce(sum(revenue) filter (where m.month = f.first_month), 0) as decimal(24,2)) as new_revenue,
-       cast(coalesce(sum(revenue) filter (where m.month > f.first_month), 0) as decimal(24,2)) as returning_revenue
-from monthly m join firsts f using (customer_id) group by m.month
-"""
-
-SIGNUP_TO_FIRST_ORDER_SQL = f"""
-with {ALL_MODELS_CTE}
-select cast(date_trunc('month', signup_date) as date) as signup_month, count(*) as customers,
-       count(*) filter (where total_orders > 0) as buyers,
-       avg(date_diff('day', signup_date, first_order_date)) filter (where total_orders > 0) as avg_days_to_first_order,
-       count(*) filter (where total_orders > 0
-                        and date_diff('day', signup_date, first_order_date) between 0 and 30) as bought_within_30_days
-from dim_customers where signup_date is not null group by all
-"""
-
-WEEKLY_UNITS_SQL = f"""
-with {ALL_MODELS_CTE}, {_SALES_LINES},
-weekly as (
-    select product_id, cast(date_trunc('week', order_date) as date) as week_start,
-           cast(coalesce(sum(quantity), 0) as bigint) as units
-    from sales_lines where product_id is not null and order_date is not null group by all
-)
-select w.product_id, w.week_start, w.units,
-       cast((select sum(x.units) from weekly x where x.product_id = w.product_id
-             and x.week_start between w.week_start - interval 21 day and w.week_start) as double) / 4 as units_4wk_avg
-from weekly w
-"""
-
-ABC_CLASSES_SQL = f"""
-with {ALL_MODELS_CTE},
-ordered as (
-    select product_id, total_revenue,
-           coalesce(sum(total_revenue) over (order by total_revenue desc, product_id asc nulls first,
-                    product_name asc nulls first, price asc nulls first
-                    rows between unbounded preceding and 1 preceding), 0) as before,
-           sum(total_revenue) over () as t
-    from dim_products
-)
-select product_id, total_revenue,
-       case when t > 0 then cast(before + total_revenue as double) / cast(t as double) end as cumulative_share,
-       case when t <= 0 then 'C'
-            when cast(before as double) / cast(t as double) < 0.80 then 'A'
-            when cast(before as double) / cast(t as double) < 0.95 then 'B' else 'C' end as abc_class
-from ordered
-"""
-
-AT_RISK_HIGH_VALUE_SQL = CUSTOMER_360_SQL.replace(
-    "select c.customer_id, c.full_name, c.email, c.country, c.total_orders, c.lifetime_revenue, c.avg_order_value,\n"
-    "       c.predicted_clv, c.clv_segment, r.recency_days, r.rfm_score, r.customer_segment",
-    "select c.customer_id, c.full_name, c.email, c.predicted_clv, r.recency_days, r.customer_segment",
-) + "where c.clv_segment = 'High Value' and r.customer_segment in ('At Risk', 'Lost')"
-
-BELOW_COST_SQL = f"""
-with {ALL_MODELS_CTE}, {_SALES_LINES}
-select s.product_id, count(*) as lines, cast(sum(s.quantity) as bigint) as units,
-       cast(sum(round(s.quantity * (p.cost - s.unit_price), 2)) as decimal(24,2)) as lost_margin
-from sales_lines s join stg_products p on s.product_id = p.product_id
-where s.unit_price is not null and p.cost is not null and s.unit_price < p.cost and s.quantity > 0
-group by s.product_id
-"""
-
-CUSTOMER_COUNTRY_SUMMARY_SQL = f"""
-with {ALL_MODELS_CTE}
-select {_COUNTRY} as country, count(*) as customers, count(*) filter (where total_orders > 0) as buyers,
-       {_sum('lifetime_revenue')} as revenue,
-       {_mean_cents('case when total_orders > 0 then avg_order_value end')} as avg_order_value
-from dim_customers group by all
-"""
-
-RETURNS_BY_PRODUCT_SQL = f"""
-with {ALL_MODELS_CTE}
-select product_id,
-       cast(coalesce(sum(quantity) filter (where quantity > 0), 0) as bigint) as sold_units,
-       cast(coalesce(-sum(quantity) filter (where quantity < 0), 0) as bigint) as returned_units,
-       count(*) filter (where quantity < 0) as return_lines,
-       case when coalesce(sum(quantity) filter (where quantity > 0), 0) <> 0
-            then cast(coalesce(-sum(quantity) filter (where quantity < 0), 0) as double)
-                 / sum(quantity) filter (where quantity > 0) end as return_rate
-from stg_order_items where product_id is not null and quantity is not null group by product_id
-"""
-
-ORDER_VALUE_BANDS_SQL = f"""
-with {ALL_MODELS_CTE}
-select case when order_total is null then 'no lines' when order_total < 0 then 'negative'
-            when order_total < 25 then '0-25' when order_total < 50 then '25-50'
-            when order_total < 100 then '50-100' when order_total < 250 then '100-250'
-            when order_total < 500 then '250-500' when order_total < 1000 then '500-1000'
-            else '1000+' end as band,
-       count(*) as orders, {_sum('order_total')} as revenue
-from int_orders_enriched where {_KEPT} group by all
-"""

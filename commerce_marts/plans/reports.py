@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.dates import month_start, week_start
-from commerce_marts.functions.keys import category_key, country_key, is_kept_status
+from commerce_marts.functions.keys import category_key, country_key, is_kept_status, trimmed
 from commerce_marts.functions.money import TOTAL, exact_mean_agg, round_money
 from commerce_marts.operators.sequence import sequence_within
 
@@ -203,7 +203,7 @@ def cancellation_rate_by_month(orders: DataFrame) -> DataFrame:
             .groupBy(month_start(F.col("order_date")).alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count(F.when(status == "cancelled", 1)).alias("cancelled"),
-                 F.count(F.when(F.lower(F.trim(status)) == "cancelled", 1)).alias("cancelled_any_form"))
+                 F.count(F.when(F.lower(trimmed(status)) == "cancelled", 1)).alias("cancelled_any_form"))
             .withColumn("cancel_rate", (F.col("cancelled") / F.col("orders")).cast("double")))
 
 
@@ -263,7 +263,7 @@ def monthly_category_revenue_pivot(items: DataFrame, orders: DataFrame, products
     per_product = (items.select("order_id", "product_id", "line_total").join(kept_rows, "order_id", "inner")
                    .groupBy("month", "product_id").agg(F.sum("line_total").alias("revenue")))
     keyed = (per_product.join(products.select("product_id", "category"), "product_id", "left")
-             .withColumn("key", F.lower(F.trim(F.col("category")))))
+             .withColumn("key", F.lower(trimmed(F.col("category")))))
     known = [key for _, key in PIVOT_CATEGORIES]
     cells = [_total(F.when(F.col("key") == key, F.col("revenue"))).alias(name) for name, key in PIVOT_CATEGORIES]
     other = _total(F.when(F.col("key").isNull() | ~F.col("key").isin(*known), F.col("revenue"))).alias("other")
@@ -305,8 +305,8 @@ def abc_product_classes(products: DataFrame, num_partitions: int | None = None)
              F.col("product_name").asc_nulls_first(), F.col("price").asc_nulls_first()]
     seq = sequence_within(products.select("product_id", "product_name", "price", "total_revenue"), [], order,
                           running={"through": F.col("total_revenue")}, num_partitions=num_partitions)
-    total = F.sum("total_revenue").over(Window.partitionBy())
-    scored = seq.withColumn("_t", total)
+    total = products.agg(F.sum("total_revenue").alias("_t"))  # one row
+    scored = seq.crossJoin(F.broadcast(total))
     before = (F.col("through") - F.col("total_revenue")).cast("double") / F.col("_t").cast("double")
     share = F.when(F.col("_t") > 0, F.col("through").cast("double") / F.col("_t").cast("double"))
     klass = (F.when(F.col("_t") <= 0, F.lit("C")).when(before < 0.80, F.lit("A"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from commerce_marts.functions.money import MONEY, round_div, to_cents
 from commerce_marts.operators.tiles import add_tile
 from commerce_marts.session import durable
-from commerce_marts.plans.marts import CUSTOMER_SUMMARY_CTE, PRODUCT_SUMMARY_PARTS
 from commerce_marts.plans.staging import duck_round_div
 
 CLV_COLUMNS = [
@@ -23,8 +22,6 @@ RFM_COLUMNS = [
     "lifetime_revenue", "r_score", "f_score", "m_score", "rfm_score", "customer_segment",
 ]
 
-# Value tiers: lower bound of predicted CLV (inclusive) and label, best first.
-CLV_TIERS = [(3000, "High Value"), (1000, "Medium Value")]
 CLV_FLOOR_LABEL = "Low Value"
 
 # RFM segments: lower bound of rfm_score (inclusive) and label, best first.
@@ -165,72 +162,3 @@ def rfm_segments_by_window(summary: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 # Reference SQL (DuckDB).
-
-def _duck_cents(expr: str) -> str:
-    return f"cast(cast({expr} as decimal(30,0)) * 0.01 as decimal(20,2))"
-
-
-LIFETIME_VALUE_PARTS = f"""
-clv_days as (
-    select *, case when customer_lifespan_days > 0 then customer_lifespan_days else 365 end as d
-    from dim_customers
-),
-clv_freq as (
-    select *, {duck_round_div("cast(total_orders as hugeint) * 36500", "d")} as freq
-    from clv_days
-),
-clv_cents as (
-    select *, {duck_round_div("cast(avg_order_value * 100 as hugeint) * freq * d", "36500")} as clv
-    from clv_freq
-),
-customer_lifetime_value as (
-    select customer_id, full_name, email, country, total_orders, lifetime_revenue, avg_order_value,
-           {_duck_cents(duck_round_div("cast(d as hugeint) * 100", "365"))} as lifespan_years,
-           {_duck_cents("freq")} as purchase_frequency,
-           {_duck_cents("clv")} as predicted_clv,
-           case when clv >= 300000 then 'High Value'
-                when clv >= 100000 then 'Medium Value'
-                else 'Low Value' end as clv_segment
-    from clv_cents
-)
-"""
-
-LIFETIME_VALUE_CTE = f"{CUSTOMER_SUMMARY_CTE}, {LIFETIME_VALUE_PARTS}"
-
-LIFETIME_VALUE_SQL = f"with {LIFETIME_VALUE_CTE} select * from customer_lifetime_value"
-
-_DUCK_TIE = "customer_id asc nulls first, full_name asc nulls first, email asc nulls first, country asc nulls first"
-
-RFM_SEGMENTS_PARTS = f"""
-rfm_buyers as (
-    select customer_id, full_name, email, country,
-           cast(date_diff('day', last_order_date, date '2025-01-01') as integer) as recency_days,
-           total_orders, lifetime_revenue
-    from dim_customers where total_orders > 0
-),
-rfm_scored as (
-    select *,
-           cast(ntile(5) over (order by recency_days desc nulls last, {_DUCK_TIE}) as integer) as r_score,
-           cast(ntile(5) over (order by total_orders asc, {_DUCK_TIE}) as integer) as f_score,
-           cast(ntile(5) over (order by lifetime_revenue asc, {_DUCK_TIE}) as integer) as m_score
-    from rfm_buyers
-),
-rfm_segmentation as (
-    select customer_id, full_name, email, country, recency_days, total_orders, lifetime_revenue,
-           r_score, f_score, m_score,
-           cast(r_score + f_score + m_score as integer) as rfm_score,
-           case when r_score + f_score + m_score >= 13 then 'Champions'
-                when r_score + f_score + m_score >= 10 then 'Loyal Customers'
-                when r_score + f_score + m_score >= 7 then 'Potential Loyalists'
-                when r_score + f_score + m_score >= 4 then 'At Risk'
-                else 'Lost' end as customer_segment
-    from rfm_scored
-)
-"""
-
-RFM_SEGMENTS_CTE = f"{CUSTOMER_SUMMARY_CTE}, {RFM_SEGMENTS_PARTS}"
-
-RFM_SEGMENTS_SQL = f"with {RFM_SEGMENTS_CTE} select * from rfm_segmentation"
-
-# Every model as one chain of common table expressions, for report SQL.
-ALL_MODELS_CTE = f"{CUSTOMER_SUMMARY_CTE}, {PRODUCT_SUMMARY_PARTS}, {LIFETIME_VALUE_PARTS}, {RFM_SEGMENTS_PARTS}"

@@ -4,7 +4,7 @@ A mart table lives in ``<root>/<layer>/<name>/<version>/``.  Each write goes
 to a fresh version folder, and a version becomes visible only once Spark's
 commit protocol has written its ``_SUCCESS`` marker, so a reader sees either
 the previous complete content or the new complete content, never a partly
-written table.  Readers take the newest complete version.  Older versions are
+written table.  Readers take the version committed last.  Older versions are
 left in place (they may be in use by running readers); expiring them is an
 operations task.
 """
@@ -20,11 +20,16 @@ SUCCESS_MARKER = "_SUCCESS"
 
 
 def new_version(run_id: str | None = None) -> str:
-    """A version name that sorts by creation time and never repeats."""
+    """A version name that never repeats, tagged with its run."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{run_id or stamp}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _stamp(version: str) -> str:
+    """When a version was begun, whatever its run is called."""
+    return version.rsplit("-", 2)[-2] if version.count("-") >= 2 else version
+
+
 def default_root(spark: SparkSession) -> str:
     """Mart folder under the session's warehouse directory."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/commerce_marts"
@@ -42,6 +47,9 @@ class _Fs:
     def exists(self, path: str) -> bool:
         return bool(self.fs.exists(self._path_cls(path)))
 
+    def changed_at(self, path: str) -> int:
+        return self.fs.getFileStatus(self._path_cls(path)).getModificationTime()
+
     def children(self, path: str) -> list[str]:
         p = self._path_cls(path)
         if not self.fs.exists(p):
@@ -61,9 +69,11 @@ class MartStore:
         return f"{self.root}/{layer}/{name}"
 
     def complete_versions(self, layer: str, name: str) -> list[str]:
+        """Complete versions in the order in which they were committed."""
         base = self.location(layer, name)
-        return [v for v in self._fs.children(base)
-                if not v.startswith(("_", ".")) and self._fs.exists(f"{base}/{v}/{SUCCESS_MARKER}")]
+        complete = [v for v in self._fs.children(base)
+                    if not v.startswith(("_", ".")) and self._fs.exists(f"{base}/{v}/{SUCCESS_MARKER}")]
+        return sorted(complete, key=lambda v: (self._fs.changed_at(f"{base}/{v}/{SUCCESS_MARKER}"), _stamp(v)))
 
     def current_version(self, layer: str, name: str) -> str | None:
         versions = self.complete_versions(layer, name)
