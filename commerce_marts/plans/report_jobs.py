@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from commerce_marts.plans import history, reports
 from commerce_marts.plans.models import Models
 from commerce_marts.plans.segments import DEFAULT_AS_OF, customer_360 as build_customer_360
-from commerce_marts.plans.staging import duck_round_div
 from commerce_marts.sources.store import MartStore, publish_table
 
 HISTORY_FIRST = _dt.date(2021, 1, 1)
@@ -149,15 +148,3 @@ def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_value_bands(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_value_bands(_m(spark, folder).fct_orders())
-
-
-# Reference SQL (DuckDB) over the raw tables.
-
-
-def _mean_cents(col: str) -> str:
-    return (f"cast(cast({duck_round_div(f'cast(sum({col}) * 100 as hugeint)', f'count({col})')} as decimal(30,0))"
-            f" * 0.01 as decimal(20,2))")
-
-
-def _sum(col: str) -> str:
-    return f"cast(coalesce(sum({col}), 0) as decimal(24,2))"

@@ -159,6 +159,3 @@ def rfm_segments_by_window(summary: DataFrame, as_of: _dt.date) -> DataFrame:
         total.cast("int").alias("rfm_score"),
         _label(total, RFM_SEGMENTS, RFM_FLOOR_LABEL).alias("customer_segment"),
     )
-
-
-# Reference SQL (DuckDB).
