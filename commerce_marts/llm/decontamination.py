@@ -102,19 +102,17 @@ class Searcher:
     def search(self, texts: list[bytes]) -> list[list[dict]]:
         """The leaks of each text: item_id, the best cosine and the share of the item's words in common."""
         words = list(map(split_words, texts))
-        gap = [-1] * WINDOW_WORDS
-        lengths = np.fromiter((len(w) + WINDOW_WORDS for w in words), np.int64, len(words))
-        firsts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-        numbers = np.full(int(lengths.sum()), -1)
-        own = np.ones(len(numbers), bool)
-        for i in range(len(gap)):
-            own[firsts + lengths - 1 - i] = False
-        numbers[own] = self.number(list(chain.from_iterable(words)))
+        # Each text starts on the stride's grid, with a window's length free on both sides, so its windows
+        # are the same whatever texts lie beside it, and none reaches into two texts.
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        steps = -(-(sizes + WINDOW_WORDS) // STRIDE_WORDS)
+        firsts = (np.cumsum(steps) - steps - (-WINDOW_WORDS // STRIDE_WORDS)) * STRIDE_WORDS
+        numbers = np.full(int(firsts[-1] + steps[-1] * STRIDE_WORDS), -1)
+        numbers[np.repeat(firsts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())] = self.number(list(chain.from_iterable(words)))
         spots: dict[tuple[int, int], list[tuple[int, float]]] = {}
         for start, item, cosine in self.candidates(numbers):
-            text = int(np.searchsorted(firsts, start + WINDOW_WORDS - 1, side="right")) - 1
-            for t in {int(np.searchsorted(firsts, start, side="right")) - 1, text}:
-                spots.setdefault((t, item), []).append((start - int(firsts[t]), cosine))
+            t = int(np.searchsorted(firsts + sizes, start, side="right"))
+            spots.setdefault((t, item), []).append((start - int(firsts[t]), cosine))
         leaks: list[list[dict]] = [[] for _ in texts]
         for (t, item), places in sorted(spots.items()):
             item_id, item_words, answer = self.items[item]

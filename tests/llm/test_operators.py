@@ -244,3 +244,16 @@ def test_leaks_are_found_copied_and_reworded(spark, docs):
     assert decontamination.drop_contaminated(docs, benchmark).count() == docs.count()
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
     assert decontamination.drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_leaks_of_a_text_do_not_depend_on_the_texts_beside_it():
+    item = [b"w%d" % i for i in range(30)]
+    searcher = decontamination.Searcher([(7, item, item[:5])], {w: i for i, w in enumerate(item)}, np.ones(31, np.float32))
+    searcher.owners, searcher.bases = [np.array([0])], [np.eye(30, dtype=np.float32)]
+    searcher.passages = [np.full((1, 30), 30 ** -0.5, np.float32)]
+    text = b" ".join([b"before"] * 3 + item + [b"after"] * 11)
+    alone = searcher.search([text])
+    assert [leak["item_id"] for leak in alone[0]] == [7]
+    for n in range(0, 40, 3):
+        beside = b" ".join([b"other"] * n)
+        assert searcher.search([beside, text, beside, b""]) == [[], alone[0], [], []]
