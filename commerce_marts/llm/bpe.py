@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from commerce_marts.llm.texts import read_documents, text_function
 
 #: Pieces whose digests' parts, and words whose tokens, a worker remembers between slices.
-REMEMBERED_PIECES = 100_000
-REMEMBERED_WORDS = 200_000
-_SLICE_BYTES = 2 << 20
+REMEMBERED_PIECES = 60_000
+REMEMBERED_WORDS = 60_000
+_SLICE_BYTES = 1 << 20
 _ID_BITS = 20
 _POSITION_BITS = 32
 _POSITION = (1 << _POSITION_BITS) - 1

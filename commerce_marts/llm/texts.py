@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Text bytes handed to a function at once; one longer text is handed over alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
@@ -46,6 +46,8 @@ def text_function(compute: Callable[[list[bytes]], list], returns: str, slice_by
             columns = compute(part) if part else [[] for _ in fields]
             arrays = [pa.array(c, type=f.type) for c, f in zip(columns, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=list(fields)))
+        # A worker lives on after its task; it shouldn't hold on to the buffers of earlier batches.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(run, f"struct<{','.join(f'{f.name}:{f.dataType.simpleString()}' for f in StructType.fromDDL(returns))}>")
