@@ -2,8 +2,7 @@
 
 These trade exactness for one pass without a shuffle of the full data:
 HyperLogLog for distinct counts, Greenwald-Khanna style sketches
-(``percentile_approx``) for quantiles, and tile boundaries taken from a
-bounded Bernoulli sample of the sort key.
+(``percentile_approx``) for quantiles and for the boundaries of tiles.
 """
 
 from __future__ import annotations
@@ -11,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_TARGET = 200_000
-
 
 def approx_distinct(col: Column, relative_error: float = 0.01) -> Column:
     """HyperLogLog++ estimate of the number of distinct non-NULL values."""
@@ -24,41 +21,34 @@ def approx_quantiles(col: Column, quantiles: list[float], accuracy: int = 10000)
     return F.percentile_approx(col, quantiles, accuracy)
 
 
-def sample_tile_bounds(df: DataFrame, key: list[Column], tiles: int, seed: int = 17,
-                       target: int = SAMPLE_TARGET) -> tuple[int, list]:
-    """Keys that end tiles 1..tiles-1 in a Bernoulli sample of about ``target`` rows.
+def sketched_tiles(df: DataFrame, values: dict[str, Column], tie: str, tiles: int = 5, accuracy: int = 10000) -> DataFrame:
+    """Adds under each name the tile of every row in the order of its value, then of the number ``tie``.
 
-    Returns the row count N and the boundary keys as tuples.  With the whole
-    input as the sample (N <= target) the boundaries are exact; otherwise
-    each boundary's rank error has a standard deviation of about
-    N * sqrt(q(1-q)/target), under 0.12% of N for the default target.
-    Only the sample reaches the driver, and its size is bounded by ``target``.
+    Quantile sketches over all rows give the value that ends each tile, and a
+    second sketch the ``tie`` that divides the rows with that value.  Ranks are
+    off by about 2/accuracy of the rows at most, also with heavy ties.  Only the
+    ends of the tiles reach the driver.
     """
-    n = df.count()
+    keyed = df.withColumns({f"_{name}": value.cast("double") for name, value in values.items()})
+    n = keyed.count()
     if n == 0:
-        return 0, []
-    fraction = min(1.0, target / n)
-    keyed = df.select(F.struct(*key).alias("k"))
-    sample = keyed if fraction >= 1.0 else keyed.sample(fraction=fraction, seed=seed)
-    rows = [r.k for r in sample.orderBy("k").collect()]
-    s = len(rows)
-    q, m = divmod(n, tiles)
-    bounds = []
-    for t in range(1, tiles):
-        end = t * q + min(t, m)                      # last position of tile t, 1-based
-        pos = min(s - 1, max(0, round(end / n * s) - 1))
-        bounds.append(tuple(rows[pos]))
-    return n, bounds
-
-
-def tile_from_bounds(key: list[Column], bounds: list, dtypes: list) -> Column:
-    """1 + the number of boundary keys strictly below the row's key."""
-    k = F.struct(*key)
-    tile = F.lit(1)
-    for b in bounds:
-        lit = F.struct(*[F.lit(v).cast(t) for v, t in zip(b, dtypes)])
-        tile = tile + F.when(k > lit, 1).otherwise(0)
-    return tile.cast("int")
+        return df.withColumns({name: F.lit(1) for name in values})
+    size, larger = divmod(n, tiles)
+    ends = [t * size + min(t, larger) for t in range(1, tiles)]
+    found = keyed.agg(*[F.percentile_approx(f"_{name}", [(end - 0.5) / n for end in ends], accuracy).alias(name)
+                        for name in values]).first()
+    bounds = [(name, end, bound) for name in values for end, bound in zip(ends, found[name], strict=True)]
+    counts = keyed.agg(*[count for name, _, bound in bounds
+                         for count in (F.count_if(F.col(f"_{name}") < bound), F.count_if(F.col(f"_{name}") == bound))]).first()
+    shares = [min(max((end - below - 0.5) / equal, 0.0), 1.0)
+              for (_, end, _), below, equal in zip(bounds, counts[::2], counts[1::2], strict=True)]
+    dividers = keyed.agg(*[F.percentile_approx(F.when(F.col(f"_{name}") == bound, F.col(tie)), share, accuracy)
+                           for (name, _, bound), share in zip(bounds, shares, strict=True)]).first()
+    tile = {name: F.lit(1) for name in values}
+    for (name, _, bound), divider in zip(bounds, dividers, strict=True):
+        value = F.col(f"_{name}")
+        tile[name] += F.when((value > bound) | ((value == bound) & (F.col(tie) > divider)), 1).otherwise(0)
+    return keyed.withColumns(tile).drop(*[f"_{name}" for name in values])
 
 
 def stratified_sample(df: DataFrame, stratum: Column, fraction: float, seed: int) -> DataFrame:

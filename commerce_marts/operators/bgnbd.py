@@ -6,7 +6,7 @@ p ~ Beta(a, b) across customers.  A customer is summarised by x (repeat
 purchases), t_x (time of the last purchase since the first) and T (time
 since the first purchase).
 
-Fitting maximises the likelihood over a bounded sample of summaries with
+Fitting maximises the likelihood over weighted summaries with
 Nelder-Mead on log-parameters.  Because x is a whole number, the gamma and
 beta function ratios in the likelihood are finite products over j < x,
 computed with cumulative sums, so no special-function library is needed.

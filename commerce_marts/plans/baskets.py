@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions.keys import is_kept_status
 from commerce_marts.plans.models import Models
+from commerce_marts.session import durable
 from commerce_marts.plans.staging import STG_ORDER_ITEMS_SQL, STG_ORDERS_SQL
 
 MIN_BASKETS = 3
@@ -50,7 +51,7 @@ def pair_affinity(lines: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
     m = Models.from_folder(spark, folder)
-    return pair_affinity(basket_lines(m.stg_order_items(), m.stg_orders()))
+    return pair_affinity(durable(basket_lines(m.stg_order_items(), m.stg_orders())))
 
 
 # Reference SQL (DuckDB): pairs counted by a self-join of baskets.

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from commerce_marts.functions.dates import month_start
 from commerce_marts.functions.money import MONEY
 from commerce_marts.operators.approx import (
-    approx_distinct, approx_quantiles, sample_tile_bounds, stratified_sample, tile_from_bounds,
+    approx_distinct, approx_quantiles, sketched_tiles, stratified_sample,
 )
 from commerce_marts.plans.models import Models
 from commerce_marts.plans.reports import dated_buyer_orders, kept
 from commerce_marts.plans.segments import DEFAULT_AS_OF, RFM_FLOOR_LABEL, RFM_SEGMENTS, _label, with_recency
+from commerce_marts.session import durable
 
 AUDIT_FRACTION = 0.01
 AUDIT_SEED = 20250101
 HEAVY_HITTER_SHARE = 0.01
+#: Customers without a last order date rank after all others.
+_NEVER = 1_000_000_000
 
 
 def approx_buyers_by_month(facts: DataFrame) -> DataFrame:
@@ -49,28 +51,18 @@ def heavy_hitter_products(items: DataFrame, share: float = HEAVY_HITTER_SHARE) -
     return counts.where(F.col("est_lines") >= F.lit(total * share))
 
 
-def approx_rfm_scores(summary: DataFrame, as_of, target: int | None = None) -> DataFrame:
-    """RFM tiles from boundaries sampled on each sort key; no shuffle of the customers.
+def approx_rfm_scores(summary: DataFrame, as_of) -> DataFrame:
+    """RFM tiles with boundaries from quantile sketches over all customers; no sort or shuffle of the customers.
 
-    Uses the same sort keys and tie-breaks as the exact scores.  With fewer
-    rows than the sample target the result is exact.
+    Customers with equal metrics are divided by customer id, as in the exact scores.
     """
-    buyers = with_recency(summary.where(F.col("total_orders") > 0), as_of).select(
-        "customer_id", "full_name", "email", "country", "recency_days", "total_orders", "lifetime_revenue")
-    tie = ["customer_id", "full_name", "email", "country"]
-    keys = {
-        "r_score": ([F.col("recency_days").isNull(), -F.col("recency_days")],
-                    [T.BooleanType(), T.IntegerType()]),
-        "f_score": ([F.col("total_orders")], [T.LongType()]),
-        "m_score": ([F.col("lifetime_revenue")], [MONEY]),
-    }
-    dtypes_tie = [T.LongType(), T.StringType(), T.StringType(), T.StringType()]
-    scored = buyers
-    for name, (lead, lead_types) in keys.items():
-        key = lead + [F.col(c) for c in tie]
-        kw = {"target": target} if target else {}
-        _, bounds = sample_tile_bounds(buyers, key, 5, **kw)
-        scored = scored.withColumn(name, tile_from_bounds(key, bounds, lead_types + dtypes_tie))
+    buyers = durable(with_recency(summary.where(F.col("total_orders") > 0), as_of)
+                     .select("customer_id", "recency_days", "total_orders", "lifetime_revenue"))
+    scored = sketched_tiles(buyers, {
+        "r_score": F.coalesce(-F.col("recency_days"), F.lit(_NEVER)),
+        "f_score": F.col("total_orders"),
+        "m_score": F.col("lifetime_revenue"),
+    }, "customer_id")
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return scored.select("customer_id", "r_score", "f_score", "m_score", total.cast("int").alias("rfm_score"),
                          _label(total, RFM_SEGMENTS, RFM_FLOOR_LABEL).alias("customer_segment"))
@@ -100,4 +92,5 @@ def approx_rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_order_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audit_sample(Models.from_folder(spark, folder).fct_orders())
+    # The sample reads the facts twice.
+    return audit_sample(durable(Models.from_folder(spark, folder).fct_orders()))

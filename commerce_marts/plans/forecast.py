@@ -1,9 +1,8 @@
 """Forecast each buyer's purchases and spend over the next year.
 
 Spark summarises every buyer's kept orders up to the cut-off date (repeat
-purchase days, time of last purchase, age, in weeks) and draws a bounded
-sample of those summaries; the BG/NBD model is fitted on that sample and
-the fitted parameters are applied to every buyer on the executors: the
+purchase days, time of last purchase, age, in weeks) and counts buyers with
+like summaries; the BG/NBD model is fitted on those counts and the fitted parameters are applied to every buyer on the executors: the
 probability of still being active as a column expression, expected
 purchases with a vectorised pandas UDF.  Expected spend is expected
 purchases times the buyer's own exact average order value.
@@ -29,7 +28,7 @@ from commerce_marts.plans.segments import DEFAULT_AS_OF
 cloudpickle.register_pickle_by_value(bgnbd)
 
 HORIZON_WEEKS = 52.0
-FIT_SAMPLE = 100_000
+CELL_WEEKS = 4
 
 
 def purchase_histories(facts: DataFrame, as_of: _dt.date) -> DataFrame:
@@ -49,14 +48,14 @@ def purchase_histories(facts: DataFrame, as_of: _dt.date) -> DataFrame:
 UNFITTED = {"r": 1.0, "alpha": 1.0, "a": 1.0, "b": 1.0}
 
 
-def fit_model(histories: DataFrame, sample_size: int = FIT_SAMPLE, seed: int = 5) -> dict[str, float]:
-    """Fit BG/NBD on at most about ``sample_size`` histories, grouped into weighted distinct rows."""
-    total = histories.count()
-    if total == 0:
-        return dict(UNFITTED)
-    part = histories if total <= sample_size else histories.sample(fraction=sample_size / total, seed=seed)
-    grouped = part.groupBy("x", "t_x", "T").agg(F.count(F.lit(1)).alias("n"))
-    return bgnbd.fit(grouped.toPandas())
+def fit_model(histories: DataFrame, cell_weeks: int = CELL_WEEKS) -> dict[str, float]:
+    """Fits BG/NBD to all histories, summed up in cells of equal x and nearly equal t_x and T.
+
+    The number of cells depends on how many days and weeks the orders span, not on the number of buyers.
+    """
+    cells = histories.groupBy("x", F.floor(F.col("t_x") / cell_weeks), F.floor(F.col("T") / cell_weeks)).agg(
+        F.avg("t_x").alias("t_x"), F.avg("T").alias("T"), F.count(F.lit(1)).alias("n")).select("x", "t_x", "T", "n").toPandas()
+    return bgnbd.fit(cells) if len(cells) else dict(UNFITTED)
 
 
 def forecast_purchases(histories: DataFrame, params: dict[str, float], horizon: float = HORIZON_WEEKS) -> DataFrame:

@@ -2,9 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from pyspark.sql import types as T
-
-from commerce_marts.operators.approx import sample_tile_bounds, tile_from_bounds
+from commerce_marts.operators.approx import sketched_tiles
 from commerce_marts.plans.estimates import (
     approx_buyers_by_month, approx_order_total_quantiles, approx_rfm_scores, audit_sample, heavy_hitter_products,
 )
@@ -53,24 +51,36 @@ def _tile(p, n, tiles=5):
     return (p - 1) // (q + 1) + 1 if p <= m * (q + 1) else m + (p - 1 - m * (q + 1)) // q + 1
 
 
-def test_sampled_rfm_is_exact_when_the_sample_is_everything(spark, data_dir):
+def _assert_tiles_within_one_percent(rows):
+    """Rows are (value, tie, tile)."""
+    n = len(rows)
+    d = math.ceil(0.01 * n)
+    for position, (_, _, tile) in enumerate(sorted(rows), start=1):
+        assert _tile(position - d, n) <= tile <= _tile(position + d, n)
+
+
+def test_approximate_rfm_scores_within_one_percent_of_rank(spark, data_dir):
     summary = Models.from_folder(spark, f"{data_dir}/sf0.01").dim_customers()
     approx = approx_rfm_scores(summary, DEFAULT_AS_OF).select("customer_id", "r_score", "f_score", "m_score")
-    exact = rfm_segments(summary, DEFAULT_AS_OF).select("customer_id", "r_score", "f_score", "m_score")
-    assert sorted(map(tuple, approx.collect())) == sorted(map(tuple, exact.collect()))
-
-
-def test_sample_tile_bounds_within_one_percent_of_rank(spark):
-    n = 300_000
-    # Heavy ties in v, split by id, as with order counts.
-    df = spark.range(n).select(F.col("id"), (F.col("id") * 7919 % 997 % 40).alias("v"))
-    key = [F.col("v"), F.col("id")]
-    total, bounds = sample_tile_bounds(df, key, 5, target=50_000)
-    assert total == n
-    tiles = df.select("v", "id", tile_from_bounds(key, bounds, [T.LongType(), T.LongType()]).alias("t")).collect()
-    d = math.ceil(0.01 * n)
-    for pos, r in enumerate(sorted(tiles, key=lambda r: (r.v, r.id)), start=1):
-        assert _tile(pos - d, n) <= r.t <= _tile(pos + d, n)
+    exact = rfm_segments(summary, DEFAULT_AS_OF).dropDuplicates(["customer_id"]).drop("r_score", "f_score", "m_score")
+    rows = approx.dropDuplicates(["customer_id"]).join(exact, "customer_id").collect()
+    never = 10 ** 9
+    _assert_tiles_within_one_percent([(never if r.recency_days is None else -r.recency_days, r.customer_id, r.r_score) for r in rows])
+    _assert_tiles_within_one_percent([(r.total_orders, r.customer_id, r.f_score) for r in rows])
+    _assert_tiles_within_one_percent([(r.lifetime_revenue, r.customer_id, r.m_score) for r in rows])
+
+
+def test_sketched_tiles_with_heavy_ties(spark):
+    df = spark.range(300_000).select("id", (F.col("id") * 7919 % 997 % 40).alias("v"), F.lit(3).alias("same"))
+    rows = sketched_tiles(df, {"t": F.col("v"), "u": F.col("same")}, "id").collect()
+    _assert_tiles_within_one_percent([(r.v, r.id, r.t) for r in rows])
+    _assert_tiles_within_one_percent([(r.same, r.id, r.u) for r in rows])
+
+
+def test_sketched_tiles_of_few_rows(spark):
+    for n in (0, 1, 3, 7):
+        rows = sketched_tiles(spark.range(n), {"t": F.col("id")}, "id").orderBy("id").collect()
+        assert [r.t for r in rows] == [_tile(p, n) for p in range(1, n + 1)]
 
 
 def test_audit_sample_bounds_subset_and_repeatability(spark, data_dir):
