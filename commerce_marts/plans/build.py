@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commerce_marts.functions.dates import month_start
+from commerce_marts.functions.keys import is_kept_status
 from commerce_marts.operators.quality import quality_report
 from commerce_marts.plans.marts import customer_summary, order_facts, product_summary
-from commerce_marts.plans.models import Models
+from commerce_marts.plans.models import Models, fct_orders
 from commerce_marts.plans.segments import DEFAULT_AS_OF, lifetime_value, rfm_segments
 from commerce_marts.schemas import RAW_TABLES
 from commerce_marts.sources.raw import conform, read_table
@@ -151,6 +152,19 @@ def export_orders_by_month(store: MartStore, facts: DataFrame, name: str = "fct_
     return publish_table(store, partitioned, name, layer="exports", partition_by=["order_month"])
 
 
+def revenue_change(facts: DataFrame, earlier: int, later: int) -> DataFrame:
+    """Each customer's revenue from kept orders in two calendar years, and the difference."""
+    year, money = F.year("order_date"), "decimal(24,2)"
+    before, after = f"revenue_{earlier}", f"revenue_{later}"
+
+    def revenue(of: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(year == of, F.col("order_total"))), F.lit(0)).cast(money)
+
+    return (facts.where(is_kept_status(F.col("status")) & F.col("customer_id").isNotNull() & year.isin(earlier, later))
+            .groupBy("customer_id").agg(revenue(earlier).alias(before), revenue(later).alias(after))
+            .withColumn("change", (F.col(after) - F.col(before)).cast(money)))
+
+
 # Query functions over a folder of raw exports.
 
 def load_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,6 +191,12 @@ def export_fct_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return export_orders_by_month(MartStore(spark), Models.from_folder(spark, folder).fct_orders())
 
 
+def customer_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the order fact, then each customer's revenue change from 2023 to 2024 as a mart of its own."""
+    return publish_model(MartStore(spark), "customer_year_change", lambda facts: revenue_change(facts, 2023, 2024),
+                         fct_orders(spark, folder))
+
+
 def published_models(spark: SparkSession, store: MartStore) -> dict[str, DataFrame]:
     """Every model as published: session views and the current mart tables."""
     views = {name: spark.table(name) for name in STAGING + INTERMEDIATE}
