@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.llm.texts import byte_slices, read_documents, text_function
+from commerce_marts.llm.texts import byte_slices, read_documents, send_small_batches, text_function
 
 WINDOW_WORDS = 24
 STRIDE_WORDS = 12
@@ -129,6 +129,7 @@ class Searcher:
 
 def document_frequencies(docs: DataFrame, numbers: dict[bytes, int], text_col: str) -> tuple[np.ndarray, int]:
     """In how many documents each word of the vocabulary occurs, and the number of documents."""
+    send_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(numbers)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.llm.texts import byte_slices, read_documents, text_function
+from commerce_marts.llm.texts import byte_slices, read_documents, send_small_batches, text_function
 from commerce_marts.session import durable
 
 TERMS = 1 << 13
@@ -71,6 +71,7 @@ def _count_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """A unit vector for each term, from its neighbours in all texts; zero for terms that never occur."""
+    send_small_batches(docs.sparkSession)
     pairs = (docs.select(F.col(text_col).cast("binary")).mapInArrow(_count_neighbours, "pair long, n long")
              .groupBy("pair").agg(F.sum("n").alias("n")))
     left, right = F.shiftright("pair", TERMS.bit_length() - 1), F.col("pair").bitwiseAND(TERMS - 1)

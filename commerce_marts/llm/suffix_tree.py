@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.llm.texts import byte_slices, read_documents
+from commerce_marts.llm.texts import byte_slices, read_documents, send_small_batches
 from commerce_marts.session import durable
 
 DEPTH = 5
@@ -161,6 +161,7 @@ def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", out
     all bytes the same probability.
     """
     spark = docs.sparkSession
+    send_small_batches(spark)
     counted = durable(docs.where(learn_from).select(F.col(text_col).cast("binary"))
                       .mapInArrow(_count, "word binary, code long, n long").groupBy("word", "code").agg(F.sum("n").alias("n")))
     words = counted.where("word IS NOT NULL").select("word", "n")

@@ -17,6 +17,18 @@ from pyspark.sql.types import StructType
 
 #: Text bytes handed to a function at once; one longer text is handed over alone.
 SLICE_BYTES = 2 << 20
+#: Column bytes in one batch between Spark and a Python worker; one longer row travels alone.
+BATCH_BYTES = 4 << 20
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Limits Arrow batches of the session by bytes.
+
+    Spark sends 64 MB at once unless told otherwise, and several copies of a
+    batch exist at a time on both sides, which long texts turn into most of an
+    executor's memory outside its heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
@@ -38,6 +50,7 @@ def text_function(compute: Callable[[list[bytes]], list], returns: str, slice_by
     ``compute`` gets a list of UTF-8 texts and returns one sequence of values
     for each field of ``returns``.  It keeps no text beyond its call.
     """
+    send_small_batches(SparkSession.active())
     fields = to_arrow_type(StructType.fromDDL(returns))
 
     def run(texts: pa.Array) -> pa.Array:
