@@ -54,14 +54,15 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_order_items(raw: DataFrame) -> DataFrame:
-    """Whole quantity (halves away from zero) and exact line total."""
+def clean_order_items(raw: DataFrame, *others: str) -> DataFrame:
+    """Whole quantity (halves away from zero) and exact line total; columns in ``others`` are carried along."""
     quantity = F.round(F.col("quantity"), 0)
     return raw.select(
         "order_item_id", "order_id", "product_id",
         quantity.cast("bigint").alias("quantity"),
         "unit_price",
         round_money(quantity * F.col("unit_price")).alias("line_total"),
+        *others,
     )
 
 

@@ -53,6 +53,8 @@ ORDER_UPDATES = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+ORDER_LINE_FEED = T.StructType([*RAW_ORDER_ITEMS.fields, T.StructField("received_at", T.TimestampType())])
+
 CHURN_LABELS = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("churned", T.BooleanType()),
