@@ -148,7 +148,7 @@ def grow_tree(grams: DataFrame) -> SuffixTree:
     table = levels[0]
     for level in levels[1:]:
         table = table.unionByName(level)
-    return SuffixTree.from_counts(table.toPandas())
+    return SuffixTree.from_counts(table.toArrow().to_pandas())
 
 
 def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", output: str = "likelihood") -> DataFrame:
@@ -167,8 +167,8 @@ def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", out
     words = counted.where("word IS NOT NULL").select("word", "n")
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     below = np.log10(total + 0.1 * (different + 1))
-    frequent = words.where(F.col("n") >= MIN_WORD_SHARE * total).toPandas()
-    log_of = dict(zip(map(bytes, frequent["word"]), (np.log10(frequent["n"].to_numpy(np.float64) + 0.1) - below).tolist(), strict=True))
+    frequent = words.where(F.col("n") >= MIN_WORD_SHARE * total).toArrow()
+    log_of = dict(zip(frequent["word"].to_pylist(), (np.log10(frequent["n"].to_numpy() + 0.1) - below).tolist(), strict=True))
     shared = spark.sparkContext.broadcast((log_of, grow_tree(counted.where("code IS NOT NULL").select("code", "n"))))
 
     others = [c for c in docs.columns if c not in (text_col, output)]
