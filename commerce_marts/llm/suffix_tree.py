@@ -3,14 +3,16 @@
 A text is read as its lower-case words, each closed by a space, and an end
 mark; the tree predicts that sequence byte by byte, so no word is unknown.
 A state is a context of up to ``DEPTH`` bytes.  A longer context is kept only
-below a kept shorter one, if it is frequent enough and if its next-byte
-distribution differs from the shorter context's by a likelihood-ratio test.
+below a kept shorter one, if it was seen at least ``MIN_CONTEXT`` times and if its
+next-byte distribution differs from the shorter context's by a
+likelihood-ratio test, so the tree grows with the corpus.
 A byte's probability comes from the longest kept suffix of what precedes it,
 smoothed towards the shorter suffixes.
 
-Contexts and frequent words must hold a minimum share of the corpus, which
-bounds the tables that go to all tasks whatever its size.  Words below that
-share are looked up by a join.
+The tree is never held in one place.  Contexts with the same last ``STEM``
+bytes are a branch, and each branch is grown in one task, which also gives the
+probabilities of all grams in it.  Frequent grams and words go to all tasks;
+the others, which are most of a large corpus's, are looked up by joins.
 """
 
 from __future__ import annotations
@@ -25,20 +27,59 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from commerce_marts.llm.texts import byte_slices, read_documents, send_small_batches
 from commerce_marts.session import durable
 
-DEPTH = 5
-MIN_CONTEXT_SHARE = 2e-6
+#: A gram, which is a context and the byte after it, fills a 64-bit number.
+DEPTH = 7
+STEM = 3
+MIN_CONTEXT = 2
+#: Grams and words that hold these shares of the corpus go to all tasks; the results don't depend on them.
+FREQUENT_GRAM_SHARE = 5e-8
 MIN_WORD_SHARE = 1e-6
 _END = b"\n"
 _PADDING = _END * DEPTH
 _SLICE_BYTES = 4 << 20
+#: Text bytes for each group of branches, and the smallest and largest number of groups.
+_GROUP_BYTES = 1 << 20
+_GROUPS = 512, 1 << 16
 
 
-def _mask(length: int) -> int:
-    return (1 << 8 * length) - 1
+def _mask(length: int) -> np.uint64:
+    return np.uint64((1 << 8 * length) - 1)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones; sorted numbers shrink to a fraction."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _join_packed(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([_unpack(data, kind) for data in column.to_pylist()] or [np.zeros(0, kind)])
+
+
+def _group(codes: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each gram's branch."""
+    stems = codes >> np.uint64(8) & _mask(STEM)
+    return ((stems * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)).astype(np.uint16)
+
+
+def _by_group(codes: np.ndarray, groups: int) -> tuple[np.ndarray, Iterator[tuple[int, slice]]]:
+    """The order of distinct grams by group and number, and the part of it that each group has."""
+    order = np.argsort(codes)
+    of = _group(codes[order], groups)
+    place = np.argsort(of, kind="stable")
+    present, first = np.unique(of[place], return_index=True)
+    return order[place], zip(present.tolist(), map(slice, first.tolist(), [*first[1:].tolist(), len(codes)]), strict=True)
 
 
 def _sequence(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -46,9 +87,9 @@ def _sequence(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     texts = [b" ".join([*w, b""]) for w in words]
     data = np.frombuffer(_PADDING + _PADDING.join(texts) + _END, np.uint8)
     n = len(data) - DEPTH
-    codes = np.zeros(n, np.int64)
+    codes = np.zeros(n, np.uint64)
     for i in range(DEPTH + 1):
-        codes <<= 8
+        codes <<= np.uint64(8)
         codes |= data[i:i + n]
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     starts = np.concatenate([[0], np.cumsum(lengths + DEPTH)[:-1]]).astype(np.int64)
@@ -60,6 +101,7 @@ def _sequence(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words, and bytes with the ``STEM - 1`` bytes before them."""
     names = ["word", "code", "n"]
     for batch in batches:
         for texts in byte_slices(batch.column(0), _SLICE_BYTES):
@@ -71,84 +113,124 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 counts.update(w)
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.nulls(len(counts), pa.int64()),
                                               pa.array(list(counts.values()), pa.int64())], names=names)
-            place, codes = pd.factorize(_sequence(words)[0])
+            found = np.bincount((_sequence(words)[0] & _mask(STEM)).astype(np.int64))
+            codes = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays([pa.nulls(len(codes), pa.binary()), pa.array(codes, pa.int64()),
-                                              pa.array(np.bincount(place, minlength=len(codes)), pa.int64())], names=names)
+                                              pa.array(found[codes], pa.int64())], names=names)
+
+
+@dataclass
+class Level:
+    """Kept contexts of one length, with the counts of the bytes that follow them."""
+
+    pairs: np.ndarray      # context and next byte in one number, sorted
+    counts: np.ndarray
+    contexts: np.ndarray   # sorted
+    totals: np.ndarray     # occurrences of the context
+    kinds: np.ndarray      # different bytes seen after it
+
+    def find(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the contexts stand, and whether they are kept."""
+        if not len(self.contexts):
+            return np.zeros(len(contexts), np.int64), np.zeros(len(contexts), bool)
+        at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
+        return at, self.contexts[at] == contexts
+
+    def seen(self, pairs: np.ndarray) -> np.ndarray:
+        """How often the pairs occurred, whose contexts are kept."""
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.counts[at], 0)
 
 
 @dataclass
 class SuffixTree:
-    """Kept contexts by length, with the counts of the bytes that follow them."""
-
-    pairs: list[np.ndarray]      # context and next byte in one number, sorted
-    counts: list[np.ndarray]
-    contexts: list[np.ndarray]   # sorted
-    totals: list[np.ndarray]     # occurrences of the context
-    kinds: list[np.ndarray]      # different bytes seen after it
-
-    @classmethod
-    def from_counts(cls, table: pd.DataFrame) -> SuffixTree:
-        tree = cls([], [], [], [], [])
-        for length in range(DEPTH + 1):
-            level = table[table["length"] == length].sort_values("pair")
-            pairs, counts = level["pair"].to_numpy(np.int64), level["n"].to_numpy(np.int64)
-            contexts, first = np.unique(pairs >> 8, return_index=True)
-            tree.pairs.append(pairs)
-            tree.counts.append(counts)
-            tree.contexts.append(contexts)
-            tree.totals.append(np.add.reduceat(counts, first) if len(first) else counts)
-            tree.kinds.append(np.diff([*first, len(pairs)]))
-        return tree
+    """The kept contexts by length."""
+
+    levels: list[Level]
+
+    def grown(self, codes: np.ndarray, counts: np.ndarray, depth: int = DEPTH) -> SuffixTree:
+        """This tree with further levels, from all grams of the branches that are to grow."""
+        levels = list(self.levels)
+        codes, counts = codes[counts > 0], counts[counts > 0]
+        for length in range(len(levels), depth + 1):
+            if length:
+                below = levels[-1].find(codes >> np.uint64(8) & _mask(length - 1))[1]
+                codes, counts = codes[below], counts[below]
+            pairs, place = np.unique(codes & _mask(length + 1), return_inverse=True)
+            n = np.bincount(place, counts, len(pairs)).astype(np.int64)
+            contexts, first, kinds = np.unique(pairs >> np.uint64(8), return_index=True, return_counts=True)
+            totals = np.add.reduceat(n, first) if len(first) else n
+            if length and len(first):
+                shorter = levels[-1]
+                share = shorter.seen(pairs & _mask(length)) / np.repeat(shorter.totals[shorter.find(contexts & _mask(length - 1))[0]], kinds)
+                # Twice the gain in log-likelihood is chi-squared for a context that adds nothing.
+                gain = 2 * np.add.reduceat(n * np.log(n / np.repeat(totals, kinds) / share), first)
+                kept = (totals >= MIN_CONTEXT) & (gain > kinds + 4 * np.sqrt(2 * kinds))
+                rows = np.repeat(kept, kinds)
+                pairs, n, contexts, totals, kinds = pairs[rows], n[rows], contexts[kept], totals[kept], kinds[kept]
+            levels.append(Level(pairs, n, contexts, totals, kinds))
+        return SuffixTree(levels)
 
     def log10_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """Of each code's last byte after the bytes before it."""
+        codes = codes.astype(np.uint64)
         p = np.full(len(codes), 1 / 256)
         rows = np.arange(len(codes))  # those whose shorter contexts are all kept
-        for contexts, pairs, counts, totals, kinds, length in zip(
-                self.contexts, self.pairs, self.counts, self.totals, self.kinds, range(DEPTH + 1), strict=True):
-            if not len(contexts):
-                break
-            context = codes[rows] >> 8 & _mask(length)
-            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            kept = contexts[at] == context
+        for length, level in enumerate(self.levels):
+            at, kept = level.find(codes[rows] >> np.uint64(8) & _mask(length))
             rows, at = rows[kept], at[kept]
-            pair = codes[rows] & _mask(length + 1)
-            seen = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-            n = np.where(pairs[seen] == pair, counts[seen], 0)
-            p[rows] = (n + kinds[at] * p[rows]) / (totals[at] + kinds[at])
+            if not len(rows):
+                break
+            n = level.seen(codes[rows] & _mask(length + 1))
+            p[rows] = (n + level.kinds[at] * p[rows]) / (level.totals[at] + level.kinds[at])
         return np.log10(p)
 
 
-def grow_tree(grams: DataFrame) -> SuffixTree:
-    """Keeps contexts top down from (code, n), the counts of bytes with the ``DEPTH`` bytes before them."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    least = max(2.0, MIN_CONTEXT_SHARE * total)
-    kept, levels = None, []
-    for length in range(DEPTH + 1):
-        pairs = (grams.groupBy(F.col("code").bitwiseAND(_mask(length + 1)).alias("pair")).agg(F.sum("n").alias("n"))
-                 .withColumn("context", F.shiftright("pair", 8)))
-        if kept is None:
-            kept = durable(pairs)
-        else:
-            contexts = pairs.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds")).where(F.col("total") >= least)
-            if length > 1:
-                contexts = contexts.join(kept.select(F.col("context").alias("short")).distinct(),
-                                         F.col("context").bitwiseAND(_mask(length - 1)) == F.col("short"), "left_semi")
-            shorter = kept.select(F.col("pair").alias("short_pair"), F.col("n").alias("short_n"))
-            shorter_totals = kept.groupBy(F.col("context").alias("short")).agg(F.sum("n").alias("short_total"))
-            compared = (pairs.join(contexts, "context")
-                        .join(shorter, F.col("pair").bitwiseAND(_mask(length)) == F.col("short_pair"))
-                        .join(shorter_totals, F.col("context").bitwiseAND(_mask(length - 1)) == F.col("short")))
-            ratio = F.log((F.col("n") / F.col("total")) / (F.col("short_n") / F.col("short_total")))
-            # Twice the gain in log-likelihood is chi-squared for a context that adds nothing.
-            tested = (compared.groupBy("context").agg((2 * F.sum(F.col("n") * ratio)).alias("gain"), F.first("kinds").alias("kinds"))
-                      .where(F.col("gain") > F.col("kinds") + 4 * F.sqrt(2 * F.col("kinds"))))
-            kept = durable(pairs.join(tested.select("context"), "context"))
-        levels.append(kept.select(F.lit(length).alias("length"), "pair", "n"))
-    table = levels[0]
-    for level in levels[1:]:
-        table = table.unionByName(level)
-    return SuffixTree.from_counts(table.toArrow().to_pandas())
+def gram_probabilities(docs: DataFrame, learn_from: Column, text_col: str, trunk: SuffixTree, groups: int, least: float) -> DataFrame:
+    """The log10 probabilities of all grams in the texts, a row for each group of branches.
+
+    Grams seen at least ``least`` times are in columns of their own.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(trunk)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in byte_slices(batch.column(0), _SLICE_BYTES):
+                if not texts:
+                    continue
+                learned = batch.column(1).slice(done, len(texts)).to_numpy(zero_copy_only=False)
+                done += len(texts)
+                codes, starts = _sequence([t.lower().split() for t in texts])
+                place, codes_of = pd.factorize(codes)
+                uses = np.bincount(place)
+                n = np.bincount(place[np.repeat(learned, np.diff([*starts, len(codes)]))], minlength=len(uses))
+                order, parts = _by_group(codes_of, groups)
+                rows = [(group, *(_pack(x[order[part]]) for x in (codes_of, n.astype(np.uint32), (uses - n).astype(np.uint32)))) for group, part in parts]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["part", "codes", "n", "other"])
+
+    def grow(table: pa.Table) -> pa.Table:
+        codes, place = np.unique(_join_packed(table["codes"], np.uint64), return_inverse=True)
+        n, other = (np.bincount(place, _join_packed(table[c], np.uint32)).astype(np.int64) for c in ("n", "other"))
+        logs = shared.value.grown(codes, n).log10_probabilities(codes).astype(np.float32)
+        often = n + other >= least
+        packed = [_pack(x[rows]) for rows in (~often, often) for x in (codes, logs)]
+        return pa.table([table["part"][:1], *([x] for x in packed)], names=["part", "codes", "logs", "often_codes", "often_logs"])
+
+    return (docs.select(F.col(text_col).cast("binary"), F.coalesce(learn_from, F.lit(False)))
+            .mapInArrow(count, "part long, codes binary, n binary, other binary").groupBy("part")
+            .applyInArrow(grow, "part long, codes binary, logs binary, often_codes binary, often_logs binary"))
+
+
+def _look_up(places: pa.Table, grams: pa.Table) -> pa.Table:
+    """What the grams of one group add to the score of each text."""
+    codes, logs = _join_packed(grams["codes"], np.uint64), _join_packed(grams["logs"], np.float32)
+    tags, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for tag, wanted, owners in zip(*(places[c].to_pylist() for c in ("tag", "codes", "owners")), strict=True):
+        texts, place = np.unique(_unpack(owners, np.uint32), return_inverse=True)
+        tags.append(tag + texts.astype(np.int64))
+        scores.append(np.bincount(place, logs[np.searchsorted(codes, _unpack(wanted, np.uint64))]))
+    return pa.table({"tag": np.concatenate(tags), "score": np.concatenate(scores)})
 
 
 def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", output: str = "likelihood") -> DataFrame:
@@ -169,13 +251,41 @@ def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", out
     below = np.log10(total + 0.1 * (different + 1))
     frequent = words.where(F.col("n") >= MIN_WORD_SHARE * total).toArrow()
     log_of = dict(zip(frequent["word"].to_pylist(), (np.log10(frequent["n"].to_numpy() + 0.1) - below).tolist(), strict=True))
-    shared = spark.sparkContext.broadcast((log_of, grow_tree(counted.where("code IS NOT NULL").select("code", "n"))))
+    stems = counted.where("code IS NOT NULL").select("code", "n").toArrow()
+    trunk = SuffixTree([]).grown(stems["code"].to_numpy().astype(np.uint64), stems["n"].to_numpy(), STEM - 1)
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("binary")))).first()[0] or 0
+    groups = min(max(size // _GROUP_BYTES, _GROUPS[0]), _GROUPS[1])
+    grams = durable(gram_probabilities(docs, learn_from, text_col, trunk, groups, FREQUENT_GRAM_SHARE * size))
+    often = grams.select("often_codes", "often_logs").toArrow()
+    often_codes, often_logs = _join_packed(often["often_codes"], np.uint64), _join_packed(often["often_logs"], np.float32)
+    order = np.argsort(often_codes)
+    # The last entry is no text's gram, so every search ends at an entry.
+    shared = spark.sparkContext.broadcast((log_of, np.append(often_codes[order], _mask(DEPTH + 1)), np.append(often_logs[order], np.float32(0))))
 
     others = [c for c in docs.columns if c not in (text_col, output)]
     carried = [f"carried_{i}" for i in range(len(others))]
 
+    def rare_grams(tag: int, distinct: np.ndarray, place: np.ndarray, rare: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+        """A row for each group of branches: rare grams, and how many rows after ``tag`` the text of each is."""
+        rare = np.flatnonzero(rare)
+        order, parts = _by_group(distinct[rare], groups)
+        rank = np.full(len(distinct), -1)
+        rank[rare[order]] = np.arange(len(rare))
+        ranks = rank[place]
+        wanted = np.flatnonzero(ranks >= 0)
+        wanted = wanted[np.argsort(ranks[wanted], kind="stable")]
+        codes, ranks = distinct[place[wanted]], ranks[wanted]
+        owners = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)[wanted]
+        rows = []
+        for group, part in parts:
+            own = slice(*np.searchsorted(ranks, [part.start, part.stop]))
+            rows.append((group, _pack(codes[own]), _pack(owners[own])))
+        columns = dict(zip(["part", "codes", "owners"], map(pa.array, zip(*rows, strict=True)), strict=True))
+        columns["tag"] = pa.array([tag] * len(rows), pa.int64())
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(len(rows), f.type)) for f in fields], schema=fields)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_of, tree = shared.value
+        log_of, often_codes, often_logs = shared.value
         for batch in batches:
             done = 0
             for texts in byte_slices(batch.column(1), _SLICE_BYTES):
@@ -187,7 +297,11 @@ def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", out
                 words = [t.lower().split() for t in texts]
                 codes, starts = _sequence(words)
                 place, distinct = pd.factorize(codes)
-                scores = np.add.reduceat(tree.log10_probabilities(distinct)[place], starts)
+                at = np.searchsorted(often_codes, distinct)
+                often = often_codes[at] == distinct
+                scores = np.add.reduceat(np.where(often, often_logs[at], 0).astype(np.float64)[place], starts)
+                if not often.all():
+                    yield rare_grams(tags[0], distinct, place, ~often, np.diff([*starts, len(codes)]))
                 # A row for the text itself, under a key that is no word, then one for each of its rare words.
                 rows = [(tag, b" %d" % tag, 0) for tag in tags]
                 sizes, known, base = [], [], []
@@ -204,14 +318,19 @@ def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", out
                 pad = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(rest, kind)])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, pa.int64()), pa.array(names, pa.binary()), pa.array(numbers, pa.int64()), pad(sizes, pa.int64()),
-                     pad(known, pa.int64()), pad(base, pa.float64()), pad(scores, pa.float64()),
-                     *[pa.concat_arrays([c, pa.nulls(rest, c.type)]) for c in rest_of_row]],
-                    names=["tag", "word", "times", "n_tokens", "n_known", "base", "score", *carried])
+                     pad(known, pa.int64()), pad(base, pa.float64()), pad(scores, pa.float64()), *[pa.nulls(len(rows), f.type) for f in list(fields)[7:10]],
+                     *[pa.concat_arrays([c, pa.nulls(rest, c.type)]) for c in rest_of_row]], names=[f.name for f in fields])
 
     tagged = docs.select(F.monotonically_increasing_id().alias("tag"), F.col(text_col).cast("binary").alias("text"),
                          *[F.col(c).alias(name) for c, name in zip(others, carried, strict=True)])
     types = [f"{name} {tagged.schema[name].dataType.simpleString()}" for name in carried]
-    parts = tagged.mapInArrow(run, ", ".join(["tag long, word binary, times long, n_tokens long, n_known long, base double, score double", *types]))
+    returns = ", ".join(["tag long, word binary, times long, n_tokens long, n_known long, base double, score double, part long, codes binary, owners binary", *types])
+    fields = pa.schema(list(to_arrow_type(StructType.fromDDL(returns))))
+    parts = durable(tagged.mapInArrow(run, returns))
+    looked_up = (parts.where("part IS NOT NULL").select("part", "tag", "codes", "owners").groupBy("part")
+                 .cogroup(grams.select("part", "codes", "logs").groupBy("part")).applyInArrow(_look_up, "tag long, score double")
+                 .groupBy("tag").agg(F.sum("score").alias("score")))
+    parts = parts.where("part IS NULL").drop("part", "codes", "owners").unionByName(looked_up, allowMissingColumns=True)
     rare = words.where(F.col("n") < MIN_WORD_SHARE * total)
     c = F.coalesce("n", F.lit(0))
     scored = parts.join(rare, "word", "left").groupBy("tag").agg(
@@ -220,7 +339,7 @@ def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", out
             (F.max("n_known") + F.sum(F.when(c > 0, F.col("times")).otherwise(0))).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
             (F.max("base") + F.sum(F.col("times") * (F.log10(c + 0.1) - float(below)))).alias("base_score"),
-            F.max("score").alias("score")).alias("likelihood"),
+            F.sum("score").alias("score")).alias("likelihood"),
         *[F.first(name, ignorenulls=True).alias(name) for name in carried])
     return scored.select(*[F.col(name).alias(c) for name, c in zip(carried, others, strict=True)], F.col("likelihood").alias(output))
 

@@ -202,12 +202,27 @@ def test_tree_probabilities_sum_to_one_and_beat_word_frequencies(docs):
     assert sum(r[6] for r in held_out) < 0 and all(np.isfinite(r["base_score"]) for r in rows)
     grams, _ = suffix_tree._sequence([[b"abc", b"abd"], [], [b"b"]])
     assert len(grams) == 9 + 1 + 3 and [int(g) & 255 for g in grams] == list(b"abc abd \n\nb \n")
-    tree = suffix_tree.grow_tree(docs.sparkSession.createDataFrame([(int(g), 5) for g in grams], "code long, n long"))
+    tree = suffix_tree.SuffixTree([]).grown(grams, np.full(len(grams), 5))
     after = (int(grams[4]) >> 8 << 8) + np.arange(256)
     assert np.isclose((10 ** tree.log10_probabilities(after)).sum(), 1)
     assert suffix_tree.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_tree_keeps_contexts_however_large_the_corpus_is(spark, monkeypatch):
+    # Made-up texts: "zq" is followed by "x" 8 times among millions of other bytes.
+    texts = ["the river walks under the bright stone " * 5000] * 40 + ["zqx"] * 8 + ["zqx", "zqe"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+
+    def scores():
+        return {r[0]: r[1] for r in suffix_tree.score_texts(table, F.col("doc_id") < 48).select("doc_id", "likelihood.score").collect()}
+
+    sent = scores()
+    assert sent[48] - sent[49] > 2
+    monkeypatch.setattr(suffix_tree, "FREQUENT_GRAM_SHARE", 1e-5)
+    joined = scores()
+    assert all(np.isclose(joined[i], sent[i], rtol=1e-5) for i in sent)
+
+
 def test_classifier_separates_held_out_texts(spark, docs):
     rng = random.Random(12)
     # Made-up good and bad texts.
