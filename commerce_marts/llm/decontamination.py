@@ -1,23 +1,20 @@
 """Finds benchmark items that leaked into documents, copied or paraphrased.
 
-Benchmark texts are cut into passages and weighted by TF-IDF, with document
-frequencies from the whole corpus.  A randomised singular value decomposition,
-summed over the tasks that hold the passages, gives each group of passages a
-latent space.  Overlapping windows of every document are projected into
-it and compared by cosine.  A candidate is a leak if the item and the text
+Benchmark texts are cut into passages and their words weighted by TF-IDF, with
+document frequencies from the whole corpus.  Overlapping windows of every
+document are searched for passages by the share of a passage's own weight that
+the window holds.  Other words in the window take nothing from that share, so
+it depends neither on the corpus's size nor on what else the benchmark has.
+A candidate is a leak if the item and the text
 around the window share a long enough common subsequence of words, and the
 text has the item's answer too: the answer column if there is one, else
 the rarer half of the item's words.
-
-A window whose words outside the benchmark outweigh the others can't
-reach the cosine, so it is passed over before any projection; nearly all
-windows of clean documents end there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import chain, repeat
 
 import numpy as np
@@ -27,18 +24,21 @@ from pyspark.sql import functions as F
 
 from commerce_marts.llm.texts import byte_slices, read_documents, send_small_batches, text_function
 
-WINDOW_WORDS = 24
-STRIDE_WORDS = 12
-PASSAGE_WORDS = 48
+#: A window has room for a passage wherever it starts, and for words put between its own.
+WINDOW_WORDS = 48
+STRIDE_WORDS = 16
+PASSAGE_WORDS = 24
 #: Items with fewer words can't be told from chance and aren't searched for.
 MIN_ITEM_WORDS = 8
-MIN_COSINE = 0.35
+MIN_PASSAGE_SHARE = 0.35
+#: Words in a smaller share of the documents weigh no more, so that weights settle as a corpus grows.
+RAREST_SHARE = 1e-4
 MIN_COMMON_SHARE = 0.6
 MIN_ANSWER_SHARE = 0.5
-#: Passages that share a latent space, and so its largest number of dimensions: no passage is lost in it.
-GROUP_PASSAGES = 256
 #: Benchmark text searched for in one reading of the documents; larger benchmarks are searched for in blocks.
 BLOCK_BYTES = 512 << 10
+#: Windows times passages compared at once.
+_CELLS = 1 << 20
 _MARKS = b".,;:!?\"'()[]"
 
 
@@ -65,38 +65,49 @@ class Searcher:
     items: list[tuple[int, list[bytes], list[bytes]]]  # item id, words, words of the answer
     numbers: dict[bytes, int]                         # vocabulary of the items
     weights: np.ndarray = None                        # TF-IDF weight by number; the last is that of all other words
-    owners: list[np.ndarray] = field(default_factory=list)     # by group: the item each passage is from
-    bases: list[np.ndarray] = field(default_factory=list)      # by group: vocabulary to latent space
-    passages: list[np.ndarray] = field(default_factory=list)   # by group: unit vectors in latent space
+    owners: np.ndarray = None       # the item each passage is from
+    sizes: np.ndarray = None        # squared weight of each passage
+    holders: np.ndarray = None      # the passages that have a word, word after word
+    shares: np.ndarray = None       # beside them, the word's share of the passage's squared weight
+    firsts: np.ndarray = None       # where each word's passages begin; the last is their end
 
     def number(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.numbers.get, words, repeat(len(self.numbers))), np.int64, len(words))
 
-    def vectors(self, rows: np.ndarray) -> np.ndarray:
-        """TF-IDF vectors of rows of word numbers, which are padded with -1; other words are left out."""
-        out = np.zeros((len(rows), len(self.numbers) + 1), np.float32)
-        real = rows >= 0
-        np.add.at(out, (np.nonzero(real)[0], rows[real]), self.weights[rows[real]])
-        return out[:, :-1]
+    def add_passages(self) -> None:
+        """Cuts every item into passages of about the same length."""
+        cut = [(i, part) for i, (_, words, _) in enumerate(self.items)
+               for part in np.array_split(self.number(words), -(-len(words) // PASSAGE_WORDS))]
+        words = [np.unique(part) for _, part in cut]
+        column = np.repeat(np.arange(len(cut)), list(map(len, words)))
+        row = np.concatenate(words)
+        squares = self.weights[row].astype(np.float64) ** 2
+        self.owners = np.array([i for i, _ in cut])
+        self.sizes = np.bincount(column, squares)
+        order = np.argsort(row, kind="stable")
+        self.holders, self.shares = column[order], (squares / self.sizes[column])[order]
+        self.firsts = np.searchsorted(row[order], np.arange(len(self.numbers) + 1))
 
     def candidates(self, numbers: np.ndarray) -> list[tuple[int, int, float]]:
         """(window start, index of the item, cosine) over a run of word numbers; -1 stands between texts."""
-        squares = np.where(numbers >= 0, self.weights[numbers] ** 2, 0)
-        inside = np.where(numbers < len(self.numbers), squares, 0)
         starts = np.arange(0, max(len(numbers) - WINDOW_WORDS, 0) + 1, STRIDE_WORDS)
-        ends = np.minimum(starts + WINDOW_WORDS, len(numbers))
-        total, known = (np.concatenate([[0], np.cumsum(x)]) for x in (squares, inside))
-        total, known = total[ends] - total[starts], known[ends] - known[starts]
-        promising = np.flatnonzero((known > 0) & (known >= MIN_COSINE ** 2 * total * 0.999))
+        total = np.concatenate([[0], np.cumsum(np.where(numbers >= 0, self.weights[numbers].astype(np.float64) ** 2, 0))])
+        total = total[np.minimum(starts + WINDOW_WORDS, len(numbers))] - total[starts]
         padded = np.concatenate([numbers, np.full(WINDOW_WORDS, -1)])
-        found = []
-        for at in range(0, len(promising), 512):
-            part = promising[at:at + 512]
-            rows = self.vectors(padded[starts[part][:, None] + np.arange(WINDOW_WORDS)])
-            norms = np.sqrt(np.maximum(total[part], (rows ** 2).sum(axis=1)))
-            for owner, basis, passages in zip(self.owners, self.bases, self.passages, strict=True):
-                cosines = rows @ basis @ passages.T / norms[:, None]
-                found += [(int(starts[part[i]]), int(owner[j]), float(cosines[i, j])) for i, j in zip(*np.nonzero(cosines >= MIN_COSINE), strict=True)]
+        found, step = [], max(1, _CELLS // len(self.sizes))
+        for at in range(0, len(starts), step):
+            rows = np.sort(padded[starts[at:at + step, None] + np.arange(WINDOW_WORDS)], axis=1)
+            once = (rows >= 0) & (rows < len(self.numbers))
+            once[:, 1:] &= rows[:, 1:] != rows[:, :-1]
+            window, word = np.nonzero(once)[0], rows[once]
+            times = self.firsts[word + 1] - self.firsts[word]
+            entry = np.arange(times.sum()) + np.repeat(self.firsts[word] - np.cumsum(times) + times, times)
+            cells = np.repeat(window * len(self.sizes), times) + self.holders[entry]
+            shares = np.bincount(cells, self.shares[entry], len(rows) * len(self.sizes))
+            enough = np.flatnonzero(shares >= MIN_PASSAGE_SHARE)
+            windows, passages = np.divmod(enough, len(self.sizes))
+            cosines = shares[enough] * np.sqrt(self.sizes[passages] / total[at + windows])
+            found += zip(starts[at + windows].tolist(), self.owners[passages].tolist(), cosines.tolist(), strict=True)
         return found
 
     def search(self, texts: list[bytes]) -> list[list[dict]]:
@@ -150,31 +161,9 @@ def document_frequencies(docs: DataFrame, numbers: dict[bytes, int], text_col: s
     return out[:-1], int(out[-1])
 
 
-def latent_space(spark: SparkSession, passages: np.ndarray, searcher: Searcher, seed: int = 11) -> np.ndarray:
-    """The leading right singular vectors of the passages' TF-IDF matrix, by a randomised decomposition.
-
-    Each task multiplies its own rows; only sums with one row for each
-    word of the vocabulary are combined.
-    """
-    size = len(searcher.numbers)
-    rank = min(len(passages), size)
-    rows = spark.sparkContext.parallelize(np.array_split(passages, max(1, len(passages) // 64)))
-    shared = spark.sparkContext.broadcast(searcher)
-
-    def gram_times(factor: np.ndarray) -> np.ndarray:
-        sent = spark.sparkContext.broadcast(factor)
-
-        def part(numbers: np.ndarray) -> np.ndarray:
-            matrix = shared.value.vectors(numbers).astype(np.float64)
-            return matrix.T @ (matrix @ sent.value)
-
-        return rows.map(part).treeReduce(np.add)
-
-    probe = np.random.default_rng(seed).normal(size=(size, min(rank + 10, size)))
-    span, _ = np.linalg.qr(gram_times(probe))
-    values, vectors = np.linalg.eigh(span.T @ gram_times(span))
-    leading = np.argsort(values)[::-1][:rank]
-    return (span @ vectors[:, leading[values[leading] > 1e-9 * max(values.max(), 1e-300)]]).astype(np.float32)
+def word_weights(found: np.ndarray, documents: int) -> np.ndarray:
+    """The weights of words found in so many documents, and last that of a word found in none."""
+    return np.log((documents + 1) / (np.append(found, 0) + 0.5)).clip(0.01, -np.log(RAREST_SHARE)).astype(np.float32)
 
 
 def _build(docs: DataFrame, rows: list[tuple], text_col: str) -> Searcher | None:
@@ -185,23 +174,12 @@ def _build(docs: DataFrame, rows: list[tuple], text_col: str) -> Searcher | None
     vocabulary = sorted({w for _, words, _ in items for w in words})
     searcher = Searcher(items, {w: i for i, w in enumerate(vocabulary)})
     found, documents = document_frequencies(docs, searcher.numbers, text_col)
-    searcher.weights = np.log((documents + 1) / (np.append(found, 0) + 0.5)).clip(0.01).astype(np.float32)
+    searcher.weights = word_weights(found, documents)
     for i, (item_id, words, answer) in enumerate(items):
         if not answer:  # the rarer half of its words
             rarest = sorted(set(words), key=lambda w: (-searcher.weights[searcher.numbers[w]], w))
             items[i] = (item_id, words, rarest[:(len(rarest) + 1) // 2])
-    cut = [(i, words[at:at + PASSAGE_WORDS]) for i, (_, words, _) in enumerate(items)
-           for at in range(0, max(1, len(words) - PASSAGE_WORDS // 2), PASSAGE_WORDS // 2)]
-    for at in range(0, len(cut), GROUP_PASSAGES):
-        group = cut[at:at + GROUP_PASSAGES]
-        numbers = np.full((len(group), PASSAGE_WORDS), -1)
-        for row, (_, words) in enumerate(group):
-            numbers[row, :len(words)] = searcher.number(words)
-        basis = latent_space(docs.sparkSession, numbers, searcher)
-        latent = searcher.vectors(numbers) @ basis
-        searcher.owners.append(np.array([i for i, _ in group]))
-        searcher.bases.append(basis)
-        searcher.passages.append(latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12))
+    searcher.add_passages()
     return searcher
 
 

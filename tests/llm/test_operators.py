@@ -264,11 +264,24 @@ def test_leaks_are_found_copied_and_reworded(spark, docs):
 def test_leaks_of_a_text_do_not_depend_on_the_texts_beside_it():
     item = [b"w%d" % i for i in range(30)]
     searcher = decontamination.Searcher([(7, item, item[:5])], {w: i for i, w in enumerate(item)}, np.ones(31, np.float32))
-    searcher.owners, searcher.bases = [np.array([0])], [np.eye(30, dtype=np.float32)]
-    searcher.passages = [np.full((1, 30), 30 ** -0.5, np.float32)]
+    searcher.add_passages()
     text = b" ".join([b"before"] * 3 + item + [b"after"] * 11)
     alone = searcher.search([text])
     assert [leak["item_id"] for leak in alone[0]] == [7]
     for n in range(0, 40, 3):
         beside = b" ".join([b"other"] * n)
         assert searcher.search([beside, text, beside, b""]) == [[], alone[0], [], []]
+
+
+def test_leaks_are_found_however_many_documents_there_are():
+    rng = random.Random(15)
+    # Made-up items of frequent and rare words, three tenths replaced, among words that no item has.
+    items = [[b"w%d" % rng.randint(0, 400) for _ in range(30)] for _ in range(40)]
+    numbers = {w: i for i, w in enumerate(sorted({w for item in items for w in item}))}
+    common = np.array([rng.choice([0.3, 0.05, 0.01]) for _ in numbers])
+    texts = [b" ".join([b"before"] * 30 + [b"new" if i % 10 in (2, 5, 8) else w for i, w in enumerate(item)] + [b"after"] * 30) for item in items]
+    for documents in (10 ** 4, 3 * 10 ** 7):
+        weights = decontamination.word_weights((common * documents).astype(int), documents)
+        searcher = decontamination.Searcher([(i, item, item[:1]) for i, item in enumerate(items)], numbers, weights)
+        searcher.add_passages()
+        assert [[leak["item_id"] for leak in found] for found in searcher.search(texts)] == [[i] for i in range(40)]
