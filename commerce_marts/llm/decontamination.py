@@ -8,7 +8,7 @@ it depends neither on the corpus's size nor on what else the benchmark has.
 A candidate is a leak if the item and the text
 around the window share a long enough common subsequence of words, and the
 text has the item's answer too: the answer column if there is one, else
-the rarer half of the item's words.
+the rarer half of the item's words.  Items of a few words must occur word for word.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from commerce_marts.llm.texts import byte_slices, read_documents, send_small_bat
 WINDOW_WORDS = 48
 STRIDE_WORDS = 16
 PASSAGE_WORDS = 24
-#: Items with fewer words can't be told from chance and aren't searched for.
+#: Items with fewer words can't be told from chance when reworded, so only whole copies of them are leaks.
 MIN_ITEM_WORDS = 8
 MIN_PASSAGE_SHARE = 0.35
 #: Words in a smaller share of the documents weigh no more, so that weights settle as a corpus grows.
@@ -67,6 +67,7 @@ class Searcher:
     weights: np.ndarray = None                        # TF-IDF weight by number; the last is that of all other words
     owners: np.ndarray = None       # the item each passage is from
     sizes: np.ndarray = None        # squared weight of each passage
+    least: np.ndarray = None        # the share of it that a window must hold
     holders: np.ndarray = None      # the passages that have a word, word after word
     shares: np.ndarray = None       # beside them, the word's share of the passage's squared weight
     firsts: np.ndarray = None       # where each word's passages begin; the last is their end
@@ -84,6 +85,7 @@ class Searcher:
         squares = self.weights[row].astype(np.float64) ** 2
         self.owners = np.array([i for i, _ in cut])
         self.sizes = np.bincount(column, squares)
+        self.least = np.array([MIN_PASSAGE_SHARE if len(self.items[i][1]) >= MIN_ITEM_WORDS else 0.999 for i in self.owners])
         order = np.argsort(row, kind="stable")
         self.holders, self.shares = column[order], (squares / self.sizes[column])[order]
         self.firsts = np.searchsorted(row[order], np.arange(len(self.numbers) + 1))
@@ -104,7 +106,7 @@ class Searcher:
             entry = np.arange(times.sum()) + np.repeat(self.firsts[word] - np.cumsum(times) + times, times)
             cells = np.repeat(window * len(self.sizes), times) + self.holders[entry]
             shares = np.bincount(cells, self.shares[entry], len(rows) * len(self.sizes))
-            enough = np.flatnonzero(shares >= MIN_PASSAGE_SHARE)
+            enough = np.flatnonzero(shares.reshape(len(rows), -1) >= self.least)
             windows, passages = np.divmod(enough, len(self.sizes))
             cosines = shares[enough] * np.sqrt(self.sizes[passages] / total[at + windows])
             found += zip(starts[at + windows].tolist(), self.owners[passages].tolist(), cosines.tolist(), strict=True)
@@ -130,7 +132,10 @@ class Searcher:
             best = 0.0
             for start, _ in places:
                 around = words[t][max(0, start - len(item_words)):max(0, start + WINDOW_WORDS + len(item_words))]
-                share = common_subsequence(item_words, around) / len(item_words)
+                if len(item_words) < MIN_ITEM_WORDS:
+                    share = float(any(around[i:i + len(item_words)] == item_words for i in range(len(around))))
+                else:
+                    share = common_subsequence(item_words, around) / len(item_words)
                 if share > best and sum(w in set(around) for w in answer) >= MIN_ANSWER_SHARE * len(answer):
                     best = share
             if best >= MIN_COMMON_SHARE:
@@ -168,7 +173,7 @@ def word_weights(found: np.ndarray, documents: int) -> np.ndarray:
 
 def _build(docs: DataFrame, rows: list[tuple], text_col: str) -> Searcher | None:
     items = [(item_id, words, split_words(answer.encode()) if answer else []) for item_id, text, answer in rows
-             if len(words := split_words((text or "").encode())) >= MIN_ITEM_WORDS]
+             if (words := split_words((text or "").encode()))]
     if not items:
         return None
     vocabulary = sorted({w for _, words, _ in items for w in words})

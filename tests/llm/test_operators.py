@@ -285,3 +285,12 @@ def test_leaks_are_found_however_many_documents_there_are():
         searcher = decontamination.Searcher([(i, item, item[:1]) for i, item in enumerate(items)], numbers, weights)
         searcher.add_passages()
         assert [[leak["item_id"] for leak in found] for found in searcher.search(texts)] == [[i] for i in range(40)]
+
+
+def test_short_items_are_found_word_for_word(spark):
+    # Made-up questions of a few words.
+    texts = ["so who wrote the blue book? nobody", "who wrote the big blue book", "the blue book who wrote", "42", "142", None] + ["other words"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Who wrote the blue book?"), (2, "42"), (3, "")], "item_id long, text string")
+    marked = {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in decontamination.mark_leaks(docs, benchmark).collect()}
+    assert {i: found for i, found in marked.items() if found} == {0: [1], 3: [2]}
