@@ -7,9 +7,9 @@ graph of patterns and instances, which is scored in turns: a pattern by the
 share of its instances that are believed, an instance by its best pattern.
 Patterns with a high score then mark identifiers of no known format.
 
-Everything runs on column functions and joins.  A pattern must
-hold one in ``1 / MIN_SHARE`` of all seeds, so at most ``1 / MIN_SHARE`` patterns
-are gathered, whatever the corpus.
+Everything runs on column functions and joins.  A pattern needs ``MIN_BELIEVED``
+believed instances, whatever the corpus's size; identifiers found in one turn
+count in the next, so patterns without a seed of their own are learned too.
 """
 
 from __future__ import annotations
@@ -34,8 +34,7 @@ _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "p
 #: Strings of letters and digits that could be identifiers of a format not known here.
 _UNKNOWN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,32}[0-9])[A-Za-z0-9_-]{6,}+"
 UNKNOWN_KIND = "id"
-MIN_SHARE = 1e-4
-MIN_SEEDS = 5
+MIN_BELIEVED = 5
 MIN_SCORE = 0.9
 _CONTEXT_CHARS = 64
 _SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
@@ -110,34 +109,40 @@ def _pattern(span: Column) -> Column:
     return F.lower(F.regexp_replace(F.regexp_replace(words, r"\s+", " "), "[0-9]", "0"))
 
 
-def learn_patterns(located: DataFrame) -> list[str]:
-    """The patterns that announce personal data with confidence, at most ``1 / MIN_SHARE``."""
+def learn_patterns(located: DataFrame) -> DataFrame:
+    """The patterns that announce personal data with confidence, in a column ``pattern``."""
     span = F.explode(F.concat("_base", "_unknown")).alias("span")
     links = (located.select(span).select(_pattern(F.col("span")).alias("pattern"), F.sha2("span.value", 256).alias("instance"),
                                          (F.col("span.kind") != UNKNOWN_KIND).alias("seed"))
              .where("pattern != ''").groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
     links = durable(links)
-    seeds = links.where("seed").count()
-    least = max(MIN_SEEDS, MIN_SHARE * seeds)
-    known = links.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= least)
+    # A pattern with fewer instances can't ever have enough believed ones.
+    known = links.groupBy("pattern").count().where(F.col("count") >= MIN_BELIEVED)
     links = durable(links.join(known.select("pattern"), "pattern").withColumn("belief", F.col("seed").cast("double")))
     before = -1.0
     while True:
-        scores = links.groupBy("pattern").agg(F.avg("belief").alias("score"))
+        scores = links.groupBy("pattern").agg(F.avg("belief").alias("score"), F.count_if(F.col("belief") > 0).alias("believed"))
+        accepted = scores.where((F.col("score") >= MIN_SCORE) & (F.col("believed") >= MIN_BELIEVED))
         believed = float(scores.agg(F.sum("score")).first()[0] or 0)
         if believed - before < 0.01:
-            return sorted(r["pattern"] for r in scores.where(F.col("score") >= MIN_SCORE).collect())
+            return durable(accepted.select("pattern"))
         before = believed
-        best = (links.join(scores, "pattern").groupBy("instance")
-                .agg(F.max(F.when(F.col("score") >= MIN_SCORE, F.col("score")).otherwise(0)).alias("best")))
-        links = durable(links.join(best, "instance").select(
-            "pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(F.greatest("belief", "best")).alias("belief")))
+        best = links.join(accepted, "pattern").groupBy("instance").agg(F.max("score").alias("best"))
+        links = durable(links.join(best, "instance", "left").select(
+            "pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(F.greatest("belief", F.coalesce("best", F.lit(0.0)))).alias("belief")))
 
 
-def add_spans(located: DataFrame, patterns: list[str], output: str = "spans") -> DataFrame:
+def add_spans(located: DataFrame, patterns: DataFrame, output: str = "spans") -> DataFrame:
     """Adds all spans, fixed formats first in their order, then identifiers found by context."""
-    by_context = F.filter("_unknown", lambda s: _pattern(s).isin(patterns)) if patterns else F.filter("_unknown", lambda s: F.lit(False))
-    return located.withColumn(output, F.concat("_base", by_context))
+    if patterns.isEmpty():
+        return located.withColumn(output, F.col("_base"))
+    # Rows whose identifiers follow the same patterns share a key, and so one row of accepted patterns.
+    before = F.transform("_unknown", _pattern)
+    located = located.withColumn("_key", F.when(F.size("_unknown") > 0, F.sha2(F.array_join(before, "\n"), 256)))
+    accepted = (located.select("_key", F.explode(before).alias("pattern")).distinct().join(patterns, "pattern")
+                .groupBy("_key").agg(F.collect_set("pattern").alias("_accepted")))
+    by_context = F.filter("_unknown", lambda s: F.array_contains(F.coalesce("_accepted", F.array().cast("array<string>")), _pattern(s)))
+    return located.join(accepted, "_key", "left").withColumn(output, F.concat("_base", by_context)).drop("_key", "_accepted")
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -159,7 +164,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     in_order = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     masked = F.aggregate(in_order, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), step,
                          lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1, F.char_length(text))))
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(text)).drop("_spans")
+    return found.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(text)).select(docs.columns)
 
 
 def _places(spans: str) -> Column:

@@ -194,6 +194,16 @@ def test_contexts_find_identifiers_of_unknown_format(spark):
     assert personal_data.mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_found_identifiers_bring_in_patterns_without_seeds(spark):
+    # Made-up contact lines: codes that stand beside known numbers also stand behind other words.
+    texts = [f"please reach me: +1 (555) 010-{1000 + i} today" for i in range(150)]
+    texts += [f"{before} QX-77-{1000 + i} soon" for i in range(12) for before in ("reach me:", "member code")] + ["my member code ZY-12-9999 is new"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = personal_data.mask_personal_data(docs)
+    assert masked.columns == docs.columns
+    assert {r["doc_id"]: r["text"] for r in masked.collect()}[len(texts) - 1] == "my member code [ID] is new"
+
+
 def test_tree_probabilities_sum_to_one_and_beat_word_frequencies(docs):
     scored = suffix_tree.score_texts(docs, F.coalesce(F.col("doc_id") % 5 != 0, F.lit(False)))
     rows = scored.select("doc_id", "score", "likelihood.*").collect()
