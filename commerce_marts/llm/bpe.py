@@ -24,11 +24,12 @@ from array import array
 from heapq import heapify, heappop, heappush
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commerce_marts.llm.texts import read_documents, text_function
+from commerce_marts.llm.texts import read_documents, send_small_batches, text_function
 
 #: Pieces whose digests' parts, and words whose tokens, a worker remembers between slices.
 REMEMBERED_PIECES = 60_000
@@ -193,6 +194,17 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", o
     return docs.withColumn(output, run(F.col(text_col))["ids"])
 
 
+def decode_texts(docs: DataFrame, tokenizer_file: str, ids_col: str = "token_ids", output: str = "text") -> DataFrame:
+    """Adds the decoded text of every array of token ids; a missing array has no text."""
+    send_small_batches(docs.sparkSession)
+
+    def run(ids: pa.Array) -> pa.Array:
+        decode = codec(tokenizer_file).decode
+        return pa.array([None if i is None else decode(i) for i in ids.to_pylist()], pa.string())
+
+    return docs.withColumn(output, F.arrow_udf(run, "string")(F.col(ids_col)))
+
+
 def add_encoding_digests(docs: DataFrame, tokenizer_file: str, text_col: str = "text", output: str = "encoded") -> DataFrame:
     """Adds a struct of n_tokens, ids_sha256 and decoded_sha256 for every whole text.
 

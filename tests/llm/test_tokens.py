@@ -7,7 +7,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from commerce_marts.llm.bpe import add_encoding_digests, codec, encode_texts
+from commerce_marts.llm.bpe import add_encoding_digests, codec, decode_texts, encode_texts
 from commerce_marts.llm.token_counts import PieceLengths, add_token_counts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -57,3 +57,11 @@ def test_columns_over_rows_with_nulls_repeats_and_clashing_names(spark, library)
     assert ids == library.encode("The cat", add_special_tokens=False).ids
     assert add_token_counts(docs.limit(0), FILE).count() == 0
     assert add_encoding_digests(docs.limit(0), FILE).count() == 0
+
+
+def test_token_ids_are_decoded_on_spark(spark):
+    texts = ["The river walks, under 7 bright stones.", "", None]
+    docs = encode_texts(spark.createDataFrame([(t,) for t in texts], "text string"), FILE).drop("text")
+    expected = [codec(FILE).decode(codec(FILE).encode(t or "")) for t in texts]
+    assert sorted(r["text"] for r in decode_texts(docs, FILE).collect()) == sorted(expected)
+    assert decode_texts(spark.createDataFrame([(None,)], "token_ids array<int>"), FILE).first()["text"] is None
