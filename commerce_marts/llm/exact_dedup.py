@@ -30,6 +30,8 @@ from commerce_marts.session import durable
 ID_BYTES = 16
 MIN_CHUNK = 256
 MAX_CHUNK = 1 << 16
+#: Groups with more than one row in this many are looked up without a shuffle.
+LARGE_GROUPS = 1000
 #: A position is a cut if the hash of the 8 bytes before it starts with this many zero bits: one in 2,048.
 _CUT_BITS = 11
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -101,8 +103,13 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     described = durable(docs.select(F.col(id_col).alias("id"), text_function(recipes, "recipe binary, digest string")(F.col(text_col)).alias("text"))
                         .select("id", "text.*"))
-    groups = described.groupBy("recipe").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return described.join(groups, "recipe").select(
+    groups = durable(described.groupBy("recipe").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+    # Fewer than LARGE_GROUPS groups can have more than that share of the rows, so they fit into every task.
+    # The others are joined by their recipes, of which none has many rows.
+    large = F.col("group_size") * LARGE_GROUPS > described.count()
+    marked = described.join(F.broadcast(groups.where(large)), "recipe", "left")
+    few = marked.where("group_size IS NULL").select("recipe", "id", "digest").join(groups.where(~large), "recipe")
+    return marked.where("group_size IS NOT NULL").unionByName(few).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.col("digest").alias("text_sha256"))
 
