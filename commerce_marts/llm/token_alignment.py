@@ -22,6 +22,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from commerce_marts.llm.texts import byte_slices, read_documents, send_small_bat
 from commerce_marts.session import durable
 
 #: Characters of different pieces that a worker remembers between slices of texts.
-REMEMBERED_CHARACTERS = 3 << 20
+REMEMBERED_CHARACTERS = 5 << 20
 #: Pairs in one part of the table, and parts that a worker holds at once. More parts take more passes over the texts.
 PART_PAIRS = 1 << 18
 PASS_PARTS = 32
@@ -65,12 +66,16 @@ class Aligner:
         self.a.no_padding()
         self.b = SentencePieceProcessor(model_file=file_b)
         values = _byte_values()
-        self.bytes_a = {i: bytes(map(values.get, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(c in values for c in t)}
         pieces = list(map(self.b.id_to_piece, range(self.b.vocab_size())))
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError(f"{file_b} has tokens that go on after a space, so texts can't be cut at spaces")
+        own_a = {i: bytes(map(values.get, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items() if all(c in values for c in t)}
+        self.bytes_a = [own_a.get(i, b"") for i in range(self.a.get_vocab_size() + 1)]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.length_a, self.length_b = np.array(list(map(len, self.bytes_a))), np.array(list(map(len, self.bytes_b)))
+        # Ids in writing: each id of A with a comma, then with a bar after it; each id of B with a comma, then with a semicolon.
+        self.written = [b"%d%c" % (i, mark) for size, marks in ((len(self.bytes_a), b",|"), (len(self.bytes_b), b",;")) for mark in marks for i in range(size)]
+        self.written_size = np.array(list(map(len, self.written)))
         self.forget()
 
     def forget(self) -> None:
@@ -84,46 +89,47 @@ class Aligner:
     def learn(self, pieces: set[str]) -> None:
         """Encodes and aligns the pieces that are new."""
         new = [p for p in pieces if p not in self.places]
-        sizes, pairs = [], []
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
-            encoded = self.a.encode_batch_fast([" " + p for p in part], add_special_tokens=False)
-            for piece, a, b in zip(part, encoded, self.b.encode(part, num_threads=1), strict=True):
-                self.places[piece] = len(self.groups)
-                aligned = self._align(b" " + piece.encode(), a.ids, b)
-                if aligned is None:
-                    self.misspelt.add(len(self.groups))
-                    aligned = (0, 0, 0, 0), [], b""
-                sizes.append(aligned[0])
-                pairs += aligned[1]
-                self.groups.append(aligned[2])
-                self.remembered += len(piece)
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64).reshape(-1, 4)])
-        self.pairs = np.concatenate([self.pairs, np.array(pairs, np.int64)])
-
-    def _align(self, piece: bytes, a: list[int], b: list[int]) -> tuple[tuple, list[int], bytes] | None:
-        """How many tokens, groups and links a piece has, the linked pairs and the groups in writing."""
-        tokens_a, tokens_b = [self.bytes_a.get(i, b"") for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(tokens_a) != piece or b"".join(tokens_b) != piece:
-            return None
-        links, groups = [], []
-        i = j = first_i = first_j = 0
-        end_a, end_b = len(tokens_a[0]), len(tokens_b[0])
-        while True:
-            links.append(a[i] * _B_IDS + b[j])
-            both = end_a == end_b
-            if both:
-                groups.append(",".join(map(str, a[first_i:i + 1])) + "|" + ",".join(map(str, b[first_j:j + 1])))
-                first_i, first_j = i + 1, j + 1
-                if first_i == len(a):
-                    return (len(a), len(b), len(groups), len(links)), links, ";".join(groups).encode()
-            step_a, step_b = both or end_a < end_b, both or end_b < end_a
-            if step_a:
-                i += 1
-                end_a += len(tokens_a[i])
-            if step_b:
-                j += 1
-                end_b += len(tokens_b[j])
+            a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in part], add_special_tokens=False)]
+            b = self.b.encode(part, num_threads=1)
+            for place in self._misspelt(part, a, b):
+                self.misspelt.add(len(self.groups) + place)
+                a[place], b[place] = [], []
+            self.places.update(zip(part, range(len(self.groups), len(self.groups) + len(part)), strict=True))
+            sizes, pairs, groups = self._align(a, b)
+            self.groups += groups
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.pairs = np.concatenate([self.pairs, pairs])
+            self.remembered += sum(map(len, part))
+
+    def _misspelt(self, pieces: list[str], a: list[list[int]], b: list[list[int]]) -> list[int]:
+        """Positions of the pieces that their tokens don't spell byte for byte."""
+        def spelt(spelling: list[bytes], tokens: list[list[int]]) -> list[bytes]:
+            return [b"".join(map(spelling.__getitem__, own)) for own in tokens]
+
+        return [i for i, (piece, *spellings) in enumerate(zip(pieces, spelt(self.bytes_a, a), spelt(self.bytes_b, b), strict=True))
+                if spellings != [(" " + piece).encode()] * 2]
+
+    def _align(self, a: list[list[int]], b: list[list[int]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Sizes, linked pairs and written groups of pieces with these tokens, all computed along one line of bytes."""
+        n_a, n_b = np.array(list(map(len, a))), np.array(list(map(len, b)))
+        a, b = np.fromiter(chain.from_iterable(a), np.int64), np.fromiter(chain.from_iterable(b), np.int64)
+        end_a, end_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        # Between two neighbouring ends lies exactly one token of each side: a link.
+        ends, both = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b, assume_unique=True)
+        pairs = a[np.searchsorted(end_a, ends)] * _B_IDS + b[np.searchsorted(end_b, ends)]
+        piece_ends = np.append(0, end_a)[np.cumsum(n_a)]
+        n_groups, n_links = (np.diff(np.searchsorted(e, piece_ends, side="right"), prepend=0) for e in (both, ends))
+
+        group_a, group_b = np.searchsorted(both, end_a), np.searchsorted(both, end_b)
+        last_a, last_b = np.isin(end_a, both, assume_unique=True), np.isin(end_b, both, assume_unique=True)
+        written = np.append(a + last_a * len(self.bytes_a), 2 * len(self.bytes_a) + b + last_b * len(self.bytes_b))
+        written = written[np.argsort(np.append(2 * group_a, 2 * group_b + 1), kind="stable")]
+        text = b"".join(map(self.written.__getitem__, written.tolist()))
+        cuts = np.append(0, np.cumsum(self.written_size[written]))[np.cumsum(np.append(0, n_a + n_b))].tolist()
+        groups = [text[start:end - 1] if end > start else b"" for start, end in pairwise(cuts)]
+        return np.stack([n_a, n_b, n_groups, n_links], axis=1), pairs, groups
 
     def places_of(self, texts: list[bytes]) -> list[list[int]]:
         """The places of each text's pieces; none for a text that its tokens don't spell."""
