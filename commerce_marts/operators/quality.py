@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -65,21 +65,30 @@ DEFAULT_RULES = [
 ]
 
 
-def _failures(df: DataFrame, rule: Rule) -> DataFrame:
-    col = F.col(rule.column)
-    if rule.rule == "unique":
-        failures = duplicate_values(df.select(rule.column), rule.column).agg(F.count(F.lit(1)).alias("failures"))
-    elif rule.rule == "not_null":
-        failures = df.agg(F.count(F.when(col.isNull(), 1)).alias("failures"))
-    elif rule.rule == "accepted_values":
-        bad = F.when(col.isNotNull() & ~col.isin(*rule.allowed), col)
-        failures = df.agg(F.count_distinct(bad).alias("failures"))
-    else:
+def _model_failures(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The failures of all rules of one model, from one pass over it.
+
+    The checked columns are stacked as (column, value as text) and counted, so
+    every rule is a condition on the counted values.
+    """
+    columns = sorted({r.column for r in rules})
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])))
+    counted = cells.groupBy("col.column", "col.value").agg(F.count(F.lit(1)).alias("n"))
+
+    def failures(rule: Rule) -> Column:
+        own, missing = F.col("column") == rule.column, F.col("value").isNull()
+        if rule.rule == "unique":
+            return F.count(F.when(own & ~missing & (F.col("n") > 1), 1))
+        if rule.rule == "not_null":
+            return F.coalesce(F.sum(F.when(own & missing, F.col("n"))), F.lit(0))
+        if rule.rule == "accepted_values":
+            return F.count(F.when(own & ~F.col("value").isin(*map(str, rule.allowed)), 1))
         raise ValueError(f"unknown rule {rule.rule!r}")
-    return failures.select(
-        F.lit(rule.model).alias("model"), F.lit(rule.column).alias("column_name"),
-        F.lit(rule.rule).alias("rule"), F.col("failures").cast("bigint").alias("failures"),
-    )
+
+    found = counted.agg(F.array(*[F.struct(
+        F.lit(r.model).alias("model"), F.lit(r.column).alias("column_name"), F.lit(r.rule).alias("rule"),
+        failures(r).cast("bigint").alias("failures")) for r in rules]).alias("checks"))
+    return found.select(F.inline("checks"))
 
 
 def quality_report(models: dict[str, DataFrame], rules: list[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -87,10 +96,12 @@ def quality_report(models: dict[str, DataFrame], rules: list[Rule] = DEFAULT_RUL
 
     failures counts distinct repeated values (unique), NULL rows (not_null) or
     distinct unexpected values (accepted_values).  A failing check does not
-    stop the others; all checks run as one Spark job.
+    stop the others.  Each model is read once, whatever the number of its checks.
     """
-    parts = [_failures(models[r.model], r) for r in rules]
-    report = reduce(DataFrame.unionByName, parts)
+    by_model: dict[str, list[Rule]] = {}
+    for rule in rules:
+        by_model.setdefault(rule.model, []).append(rule)
+    report = reduce(DataFrame.unionByName, [_model_failures(models[model], own) for model, own in by_model.items()])
     return report.withColumn("passed", F.col("failures") == 0)
 
 

@@ -86,9 +86,11 @@ def _mart_builders(models: Models, store: MartStore, as_of: _dt.date,
 
 def build_marts(spark: SparkSession, raw: dict[str, DataFrame], store: MartStore,
                 as_of: _dt.date = DEFAULT_AS_OF, run_id: str | None = None,
-                on_model_built: Callable[[str], None] | None = None) -> DataFrame:
+                on_model_built: Callable[[str], None] | None = None, publish_views: bool = True) -> DataFrame:
     """Build all ten models in dependency order; return (model, layer, kind, rows).
 
+    Without ``publish_views``, the session's views stay as they are.
+
     ``as_of`` is fixed once for the whole run.  With a ``run_id`` that an
     earlier, stopped build used, marts that build finished are kept.
     """
@@ -97,7 +99,9 @@ def build_marts(spark: SparkSession, raw: dict[str, DataFrame], store: MartStore
     summary = []
     for layer, names in (("staging", STAGING), ("intermediate", INTERMEDIATE)):
         for name in names:
-            view = publish_view(getattr(models, name)(), name)
+            view = getattr(models, name)()
+            if publish_views:
+                view = publish_view(view, name)
             summary.append((name, layer, "view", view))
             if on_model_built:
                 on_model_built(name)
@@ -197,10 +201,10 @@ def customer_year_change(spark: SparkSession, folder: str) -> DataFrame:
                          fct_orders(spark, folder))
 
 
-def published_models(spark: SparkSession, store: MartStore) -> dict[str, DataFrame]:
-    """Every model as published: session views and the current mart tables."""
-    views = {name: spark.table(name) for name in STAGING + INTERMEDIATE}
-    return {**views, **{name: store.read("marts", name) for name in MARTS}}
+def published_models(spark: SparkSession, store: MartStore, views: Models | None = None) -> dict[str, DataFrame]:
+    """Every model as published: session views, or those of ``views``, and the current mart tables."""
+    lazy = {name: getattr(views, name)() if views else spark.table(name) for name in STAGING + INTERMEDIATE}
+    return {**lazy, **{name: store.read("marts", name) for name in MARTS}}
 
 
 def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The ten models, built from a folder of raw exports.
 
-Staging and intermediate models are published as session views; the five
-marts are stored as versioned tables (see :mod:`commerce_marts.sources.store`)
-and returned as read back.  Each function takes the session and the folder
+Staging and intermediate models are published as views in the catalog schemas of
+their layers (see :mod:`commerce_marts.plans.views`); the five marts are stored as
+versioned tables (see :mod:`commerce_marts.sources.store`) and returned as read back.  Each function takes the session and the folder
 holding the raw Parquet exports.
 """
 
@@ -17,8 +17,9 @@ from commerce_marts.plans.segments import DEFAULT_AS_OF, lifetime_value, rfm_seg
 from commerce_marts.plans.staging import (
     clean_customers, clean_order_items, clean_orders, clean_products,
 )
+from commerce_marts.plans.views import publish_model_of_exports
 from commerce_marts.sources.raw import read_table
-from commerce_marts.sources.store import MartStore, publish_table, publish_view
+from commerce_marts.sources.store import MartStore, publish_table
 
 
 class Models:
@@ -66,38 +67,34 @@ class Models:
         return rfm_segments(self.dim_customers(), self.as_of)
 
 
-def _view(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return publish_view(getattr(Models.from_folder(spark, folder), name)(), name)
-
-
 def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = getattr(Models.from_folder(spark, folder), name)()
     return publish_table(MartStore(spark), df, name)
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned customers, published as the view ``stg_customers``."""
-    return _view(spark, folder, "stg_customers")
+    """Cleaned customers, published as a view in the staging layer."""
+    return publish_model_of_exports(spark, folder, "stg_customers")
 
 
 def stg_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned products with margins, published as the view ``stg_products``."""
-    return _view(spark, folder, "stg_products")
+    """Cleaned products with margins, published as a view in the staging layer."""
+    return publish_model_of_exports(spark, folder, "stg_products")
 
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned orders, published as the view ``stg_orders``."""
-    return _view(spark, folder, "stg_orders")
+    """Cleaned orders, published as a view in the staging layer."""
+    return publish_model_of_exports(spark, folder, "stg_orders")
 
 
 def stg_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned order lines, published as the view ``stg_order_items``."""
-    return _view(spark, folder, "stg_order_items")
+    """Cleaned order lines, published as a view in the staging layer."""
+    return publish_model_of_exports(spark, folder, "stg_order_items")
 
 
 def int_orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders with their measures, published as the view ``int_orders_enriched``."""
-    return _view(spark, folder, "int_orders_enriched")
+    """Orders with their measures, published as a view in the intermediate layer."""
+    return publish_model_of_exports(spark, folder, "int_orders_enriched")
 
 
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:

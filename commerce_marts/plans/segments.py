@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.money import MONEY, round_div, to_cents
-from commerce_marts.operators.tiles import add_tile
+from commerce_marts.operators.tiles import add_tile, global_rank
 from commerce_marts.session import durable
-from commerce_marts.plans.staging import duck_round_div
 
 CLV_COLUMNS = [
     "customer_id", "full_name", "email", "country", "total_orders", "lifetime_revenue",
@@ -74,6 +73,12 @@ def tie_break():
             F.col("email").asc_nulls_first(), F.col("country").asc_nulls_first()]
 
 
+def score_orders() -> dict[str, Column]:
+    """How each score sorts the buyers before they are cut into tiles."""
+    return {"r_score": F.col("recency_days").desc_nulls_last(), "f_score": F.col("total_orders").asc(),
+            "m_score": F.col("lifetime_revenue").asc()}
+
+
 def score_rfm(buyers: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Adds r/f/m scores, rfm_score and customer_segment to buyer rows.
 
@@ -81,12 +86,12 @@ def score_rfm(buyers: DataFrame, num_partitions: int | None = None) -> DataFrame
     columns; every other column is carried along.  Tiles follow ``ntile(5)``:
     longest absence, fewest orders and least revenue get 1.
     """
-    scored = add_tile(buyers, [F.col("recency_days").desc_nulls_last(), *tie_break()], "r_score",
-                      num_partitions=num_partitions)
-    scored = add_tile(scored, [F.col("total_orders").asc(), *tie_break()], "f_score",
-                      num_partitions=num_partitions)
-    scored = add_tile(scored, [F.col("lifetime_revenue").asc(), *tie_break()], "m_score",
-                      num_partitions=num_partitions)
+    numbered = global_rank(buyers, tie_break(), "_number", num_partitions=num_partitions)
+    # Only the number and the metric are sorted for each score; names and emails stay where they are.
+    scores = numbered.select("_number", "recency_days", "total_orders", "lifetime_revenue")
+    for score, metric in score_orders().items():
+        scores = add_tile(scores, [metric, F.col("_number")], score, num_partitions=num_partitions)
+    scored = numbered.join(scores.select("_number", *score_orders()), "_number").drop("_number")
     total = F.col("r_score") + F.col("f_score") + F.col("m_score")
     return scored.withColumns({
         "rfm_score": total.cast("int"),
@@ -133,29 +138,3 @@ def customer_360(summary: DataFrame, as_of: _dt.date, num_partitions: int | None
               .withColumns({"recency_days": F.lit(None).cast("int"), "rfm_score": F.lit(None).cast("int"),
                             "customer_segment": F.lit(None).cast("string")}))
     return buyers.select(*CUSTOMER_360_COLUMNS).unionByName(others.select(*CUSTOMER_360_COLUMNS))
-
-
-def rfm_segments_by_window(summary: DataFrame, as_of: _dt.date) -> DataFrame:
-    """The same scores with Spark's single-partition ``ntile`` windows.
-
-    Only for checking the distributed version on small data.
-    """
-    from pyspark.sql import Window
-
-    buyers = summary.where(F.col("total_orders") > 0).select(
-        "customer_id", "full_name", "email", "country",
-        F.datediff(F.lit(as_of), F.col("last_order_date")).alias("recency_days"),
-        "total_orders", "lifetime_revenue",
-    )
-    scored = buyers.select(
-        "*",
-        F.ntile(5).over(Window.orderBy(F.col("recency_days").desc_nulls_last(), *tie_break())).alias("r_score"),
-        F.ntile(5).over(Window.orderBy(F.col("total_orders"), *tie_break())).alias("f_score"),
-        F.ntile(5).over(Window.orderBy(F.col("lifetime_revenue"), *tie_break())).alias("m_score"),
-    )
-    total = F.col("r_score") + F.col("f_score") + F.col("m_score")
-    return scored.select(
-        *RFM_COLUMNS[:10],
-        total.cast("int").alias("rfm_score"),
-        _label(total, RFM_SEGMENTS, RFM_FLOOR_LABEL).alias("customer_segment"),
-    )

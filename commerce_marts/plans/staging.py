@@ -66,7 +66,7 @@ def clean_order_items(raw: DataFrame, *others: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the four staging models, over the raw tables.
+# Reference SQL (DuckDB) for three of the staging models, over the raw tables.
 # Each is a standalone SELECT; later models reuse them as common table expressions.
 
 def duck_round_div(a: str, b: str) -> str:
@@ -75,15 +75,6 @@ def duck_round_div(a: str, b: str) -> str:
             f"((2 * abs({a}) + abs({b})) // (2 * abs({b}))) end)")
 
 
-STG_CUSTOMERS_SQL = """
-select customer_id, first_name, last_name,
-       first_name || ' ' || last_name as full_name,
-       lower(email) as email,
-       cast(signup_date as date) as signup_date,
-       country
-from raw_customers
-"""
-
 STG_PRODUCTS_SQL = f"""
 select product_id, product_name, category, price, cost,
        cast(round(price - cost, 2) as decimal(20,2)) as margin,

@@ -1,4 +1,4 @@
-from commerce_marts.operators.quality import duplicate_values, null_rows, quality_report, unexpected_values
+from commerce_marts.operators.quality import Rule, duplicate_values, null_rows, quality_report, unexpected_values
 from commerce_marts.plans.build import build_marts, published_models
 from commerce_marts.plans.checks import email_duplicates, orphan_references, quarantine_orders, raw_duplicate_keys
 from commerce_marts.plans.models import Models
@@ -18,6 +18,16 @@ def test_emails_compared_after_lower_casing(spark):
     assert [tuple(r) for r in email_duplicates(m.stg_customers()).collect()] == [("a@x.test", 2)]
 
 
+def test_report_reads_each_model_once(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "b"), (2, None), (None, "c"), (3, "b")], "k bigint, label string").cache()
+    rules = [Rule("m", "k", "unique"), Rule("m", "k", "not_null"), Rule("m", "label", "unique"), Rule("m", "label", "accepted_values", ("a",))]
+    report = quality_report({"m": df}, rules)
+    assert sorted((r.column_name, r.rule, r.failures, r.passed) for r in report.collect()) == [
+        ("k", "not_null", 2, False), ("k", "unique", 1, False), ("label", "accepted_values", 2, False), ("label", "unique", 1, False)]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("InMemoryRelation") == 1
+    assert {r.failures for r in quality_report({"m": df.limit(0)}, rules).collect()} == {0}
+
+
 def test_unexpected_statuses_exact_and_null_passes(spark):
     df = spark.createDataFrame([("completed",), ("pending",), ("Cancelled",), ("cancelled",), (None,), ("pending",)],
                                "status string")

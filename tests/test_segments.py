@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.operators.sequence import sequence_within
 from commerce_marts.operators.tiles import add_tile
-from commerce_marts.plans.segments import lifetime_value, rfm_segments, rfm_segments_by_window
+from commerce_marts.plans.segments import lifetime_value, rfm_segments, tie_break
 
 SUMMARY = ("customer_id bigint, full_name string, email string, signup_date date, country string, "
            "total_orders bigint, lifetime_revenue decimal(20,2), lifetime_profit decimal(20,2), "
@@ -54,13 +54,29 @@ def test_distributed_tiles_equal_ntile(spark, n, parts):
     assert got == want
 
 
+def _scores_by_window(summary, as_of):
+    """Scores by Spark's own ``ntile`` over all buyers at once."""
+    buyers = summary.where("total_orders > 0").withColumn("recency_days", F.datediff(F.lit(as_of), "last_order_date"))
+    orders = [F.desc_nulls_last("recency_days"), F.asc("total_orders"), F.asc("lifetime_revenue")]
+    return buyers.select("customer_id", "full_name", *[F.ntile(5).over(Window.orderBy(o, *tie_break())) for o in orders])
+
+
+def test_rfm_scores_of_repeated_ids_equal_ntile(spark):
+    rows = [(i % 7 if i % 9 else None, f"n{i * 5 % 11}", None, None, "US", i % 4, Decimal(i % 5), Decimal(0), Decimal(0), None,
+             dt.date(2024, 1, 1 + i % 6), None) for i in range(60)]
+    s = spark.createDataFrame(rows, SUMMARY).distinct()
+    as_of = dt.date(2025, 1, 1)
+    got = rfm_segments(s, as_of, num_partitions=3).select("customer_id", "full_name", "r_score", "f_score", "m_score")
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, _scores_by_window(s, as_of).collect())))
+
+
 def test_rfm_ties_and_as_of_shift(spark):
     rows = [(i, 1 + i % 2, "10.00", "10.00", 0, dt.date(2024, 1, 1 + i % 3)) for i in range(1, 8)]
     s = summary(spark, rows)
     a = {r.customer_id: r for r in rfm_segments(s, dt.date(2025, 1, 1), num_partitions=3).collect()}
     b = {r.customer_id: r for r in rfm_segments(s, dt.date(2025, 1, 11)).collect()}
-    w = {r.customer_id: r for r in rfm_segments_by_window(s, dt.date(2025, 1, 1)).collect()}
-    assert a == w
+    w = {r[0]: tuple(r)[2:] for r in _scores_by_window(s, dt.date(2025, 1, 1)).collect()}
+    assert {c: (r.r_score, r.f_score, r.m_score) for c, r in a.items()} == w
     for cid in a:
         assert b[cid].recency_days == a[cid].recency_days + 10
         assert (b[cid].r_score, b[cid].f_score, b[cid].m_score) == (a[cid].r_score, a[cid].f_score, a[cid].m_score)
