@@ -68,21 +68,21 @@ DEFAULT_RULES = [
 def _model_failures(df: DataFrame, rules: list[Rule]) -> DataFrame:
     """The failures of all rules of one model, from one pass over it.
 
-    The checked columns are stacked as (column, value as text) and counted, so
-    every rule is a condition on the counted values.
+    The values of all checked columns are counted together, each column as a
+    grouping set of its own, and every rule is a condition on the counts.
     """
     columns = sorted({r.column for r in rules})
-    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])))
-    counted = cells.groupBy("col.column", "col.value").agg(F.count(F.lit(1)).alias("n"))
+    counted = df.groupingSets([[F.col(c)] for c in columns], *columns).agg(
+        F.count(F.lit(1)).alias("_n"), F.array_compact(F.array(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]))[0].alias("_column"))
 
     def failures(rule: Rule) -> Column:
-        own, missing = F.col("column") == rule.column, F.col("value").isNull()
+        own, value = F.col("_column") == rule.column, F.col(rule.column)
         if rule.rule == "unique":
-            return F.count(F.when(own & ~missing & (F.col("n") > 1), 1))
+            return F.count(F.when(own & value.isNotNull() & (F.col("_n") > 1), 1))
         if rule.rule == "not_null":
-            return F.coalesce(F.sum(F.when(own & missing, F.col("n"))), F.lit(0))
+            return F.coalesce(F.sum(F.when(own & value.isNull(), F.col("_n"))), F.lit(0))
         if rule.rule == "accepted_values":
-            return F.count(F.when(own & ~F.col("value").isin(*map(str, rule.allowed)), 1))
+            return F.count(F.when(own & ~value.isin(*rule.allowed), 1))
         raise ValueError(f"unknown rule {rule.rule!r}")
 
     found = counted.agg(F.array(*[F.struct(
