@@ -5,14 +5,15 @@ to a fresh version folder, and a version becomes visible only once Spark's
 commit protocol has written its ``_SUCCESS`` marker, so a reader sees either
 the previous complete content or the new complete content, never a partly
 written table.  Readers take the version committed last.  Older versions are
-left in place (they may be in use by running readers); expiring them is an
-operations task.
+left in place (they may be in use by running readers); ``MartStore.superseded``
+lists those that can go.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,14 @@ def _stamp(version: str) -> str:
 
 
 def default_root(spark: SparkSession) -> str:
-    """Mart folder under the session's warehouse directory."""
+    """Mart folder under the session's warehouse directory.
+
+    Unless it is set, that directory lies on the driver's own machine.  A cluster
+    can't share it, so there it is an error.
+    """
+    context = spark.sparkContext
+    if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+        raise RuntimeError("set spark.sql.warehouse.dir to a folder shared by all executors, or name the store's root")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/commerce_marts"
 
 
@@ -85,9 +93,9 @@ class MartStore:
         return versions[-1] if versions else None
 
     def write(self, df: DataFrame, layer: str, name: str, run_id: str | None = None,
-              partition_by: list[str] | None = None) -> str:
+              partition_by: list[str] | None = None, version: str | None = None) -> str:
         """Write ``df`` as a new version of the table and return the version."""
-        version = new_version(run_id)
+        version = version or new_version(run_id)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -102,6 +110,26 @@ class MartStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(f"{self.location(layer, name)}/{version}")
 
+    def read_all(self, layer: str, name: str) -> DataFrame:
+        """All complete versions together, for a table whose versions each hold a part of its rows."""
+        versions = self.complete_versions(layer, name)
+        if not versions:
+            raise FileNotFoundError(f"no complete version of {layer}.{name} under {self.root}")
+        return self.spark.read.option("mergeSchema", True).parquet(*[f"{self.location(layer, name)}/{v}" for v in versions])
+
+    def superseded(self, layer: str, name: str, before: _dt.datetime) -> list[str]:
+        """Folders of versions that a newer one replaced earlier than ``before``.
+
+        A query keeps the version it started on, so once all queries begun by then
+        have ended, nothing reads these folders any more.  They are listed, not
+        removed: only whoever runs the store knows what else may need them.  Never
+        use this for a table whose versions are parts of one whole.
+        """
+        versions = self.complete_versions(layer, name)
+        base = self.location(layer, name)
+        limit = before.timestamp() * 1000
+        return [f"{base}/{old}" for old, newer in pairwise(versions) if self._fs.changed_at(f"{base}/{newer}/{SUCCESS_MARKER}") < limit]
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a session view and return the view."""
