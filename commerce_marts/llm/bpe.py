@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from commerce_marts.llm.texts import read_documents, send_small_batches, text_function
 
-#: Pieces whose digests' parts, and words whose tokens, a worker remembers between slices.
+#: Pieces whose digests' parts, pieces whose ids, and words whose tokens, a worker remembers between slices.
+REMEMBERED_DIGESTS = 400_000
 REMEMBERED_PIECES = 60_000
 REMEMBERED_WORDS = 60_000
 _SLICE_BYTES = 1 << 20
@@ -177,7 +178,7 @@ class BytePairCodec:
             counts.append(sum(numbers))
             id_digests.append(hashlib.sha256(b" ".join(ids)).hexdigest())
             text_digests.append(hashlib.sha256(b" ".join(decoded)).hexdigest())
-        if len(known) > REMEMBERED_PIECES:
+        if len(known) > REMEMBERED_DIGESTS:
             self._pieces = {piece: known[piece] for piece in used}
         return [counts, id_digests, text_digests]
 

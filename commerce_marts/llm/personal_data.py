@@ -32,10 +32,12 @@ FORMATS = {
 #: Texts without these can't hold the format.
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 #: Strings of letters and digits that could be identifiers of a format not known here.
-_UNKNOWN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,32}[0-9])[A-Za-z0-9_-]{6,}+"
+_UNKNOWN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 UNKNOWN_KIND = "id"
 MIN_BELIEVED = 5
 MIN_SCORE = 0.9
+#: Documents whose identifiers stand in the same places as in more than one of this many are looked up without a shuffle.
+FREQUENT_KEYS = 1000
 _CONTEXT_CHARS = 64
 _SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
 
@@ -138,11 +140,23 @@ def add_spans(located: DataFrame, patterns: DataFrame, output: str = "spans") ->
         return located.withColumn(output, F.col("_base"))
     # Rows whose identifiers follow the same patterns share a key, and so one row of accepted patterns.
     before = F.transform("_unknown", _pattern)
-    located = located.withColumn("_key", F.when(F.size("_unknown") > 0, F.sha2(F.array_join(before, "\n"), 256)))
-    accepted = (located.select("_key", F.explode(before).alias("pattern")).distinct().join(patterns, "pattern")
-                .groupBy("_key").agg(F.collect_set("pattern").alias("_accepted")))
-    by_context = F.filter("_unknown", lambda s: F.array_contains(F.coalesce("_accepted", F.array().cast("array<string>")), _pattern(s)))
-    return located.join(accepted, "_key", "left").withColumn(output, F.concat("_base", by_context)).drop("_key", "_accepted")
+    keyed = located.withColumn("_key", F.when(F.size("_unknown") > 0, F.sha2(F.array_join(before, "\n"), 256)))
+    used = keyed.select("_key", F.explode(F.array_distinct(before)).alias("pattern")).groupBy("_key", "pattern").agg(F.count(F.lit(1)).alias("n"))
+    keys = durable(used.join(patterns.withColumn("accepted", F.col("pattern")), "pattern", "left")
+                   .groupBy("_key").agg(F.collect_list("accepted").alias("_accepted"), F.max("n").alias("n")))
+    # Fewer than FREQUENT_KEYS keys can have more than that share of the rows: they fit into every task.
+    frequent = F.col("n") * FREQUENT_KEYS > (keys.agg(F.sum("n")).first()[0] or 0)
+    found = keyed.join(F.broadcast(keys.where(frequent).drop("n")), "_key", "left")
+    others = keys.where(~frequent & (F.size("_accepted") > 0)).select("_key", F.col("_accepted").alias("_others"))
+    if others.isEmpty():
+        found = found.withColumn("_others", F.lit(None).cast("array<string>"))
+    else:
+        # Rows that need no other key get one of their own, which spreads them over the tasks.
+        own = F.concat(F.lit("row "), F.xxhash64(*located.columns).cast("string"))
+        found = found.withColumn("_key", F.when(F.col("_accepted").isNull(), F.col("_key"))).withColumn("_key", F.coalesce("_key", own)).join(others, "_key", "left")
+    accepted = F.coalesce("_accepted", "_others", F.array().cast("array<string>"))
+    by_context = F.filter("_unknown", lambda s: F.array_contains(accepted, _pattern(s)))
+    return found.withColumn(output, F.concat("_base", by_context)).drop("_key", "_accepted", "_others")
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -194,6 +194,20 @@ def test_contexts_find_identifiers_of_unknown_format(spark):
     assert personal_data.mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_identifiers_with_long_letter_parts_are_located(spark):
+    row = personal_data.locate(spark.createDataFrame([("see " + "x" * 50 + "-7 now",)], "text string")).first()
+    assert [(s["start"], s["end"]) for s in row["_unknown"]] == [(4, 56)]
+
+
+@pytest.mark.parametrize("frequent_keys", [1, 1000])
+def test_accepted_patterns_reach_rare_and_frequent_rows(spark, monkeypatch, frequent_keys):
+    monkeypatch.setattr(personal_data, "FREQUENT_KEYS", frequent_keys)
+    texts = ["his code AB-123-X and", "other code AB-123-X", "his code CD-456-Y", "none", "his code EF-1-22 or other code QQ-1234"] * 3
+    located = personal_data.locate(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = personal_data.add_spans(located, spark.createDataFrame([("his code",)], "pattern string"))
+    assert [len(r["spans"]) for r in found.orderBy("doc_id").collect()] == [1, 0, 1, 0, 1] * 3
+
+
 def test_found_identifiers_bring_in_patterns_without_seeds(spark):
     # Made-up contact lines: codes that stand beside known numbers also stand behind other words.
     texts = [f"please reach me: +1 (555) 010-{1000 + i} today" for i in range(150)]
