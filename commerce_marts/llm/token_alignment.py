@@ -84,8 +84,24 @@ class Aligner:
         self.misspelt: set[int] = set()  # places of pieces that their tokens don't spell
         self.sizes = np.empty((0, 4), np.int64)  # tokens of A, tokens of B, groups and links of each piece
         self.pairs = np.empty(0, np.int64)  # the linked pairs of all pieces, one piece after the other
+        self.uses = np.empty(0, np.int64)  # how many texts' slices had each piece
         self.remembered = 0
 
+    def forget_rare(self) -> None:
+        """Forgets the pieces met once, which are most of them; all, if that isn't enough."""
+        often = self.uses > 1
+        names = [p for p, kept in zip(self.places, often.tolist(), strict=True) if kept]
+        if 2 * sum(map(len, names)) > REMEMBERED_CHARACTERS:
+            self.forget()
+            return
+        number = np.cumsum(often) - 1
+        self.pairs = self.pairs[np.repeat(often, self.sizes[:, 3])]
+        self.sizes, self.uses = self.sizes[often], np.zeros(len(names), np.int64)
+        self.groups = [self.groups[p] for p in np.flatnonzero(often).tolist()]
+        self.misspelt = {int(number[p]) for p in self.misspelt if often[p]}
+        self.places = dict(zip(names, range(len(names)), strict=True))
+        self.remembered = sum(map(len, names))
+
     def learn(self, pieces: set[str]) -> None:
         """Encodes and aligns the pieces that are new."""
         new = [p for p in pieces if p not in self.places]
@@ -134,9 +150,12 @@ class Aligner:
     def places_of(self, texts: list[bytes]) -> list[list[int]]:
         """The places of each text's pieces; none for a text that its tokens don't spell."""
         if self.remembered > REMEMBERED_CHARACTERS:
-            self.forget()
+            self.forget_rare()
         cut = [pieces(t.decode("utf-8", "replace")) for t in texts]
-        self.learn(set().union(*cut))
+        used = set().union(*cut)
+        self.learn(used)
+        self.uses = np.append(self.uses, np.zeros(len(self.groups) - len(self.uses), np.int64))
+        self.uses[np.fromiter(map(self.places.__getitem__, used), np.int64, len(used))] += 1
         found = [list(map(self.places.__getitem__, p)) for p in cut]
         return [p if self.misspelt.isdisjoint(p) else [] for p in found] if self.misspelt else found
 
