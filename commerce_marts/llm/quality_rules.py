@@ -167,10 +167,11 @@ def keep_good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Missing and empty texts fail the base rules.  Repeated rows are judged
     alike.  A table without rows stays empty.
     """
-    return judge(measure_quality(docs, text_col, "_quality"), "_quality").where("_quality.kept").drop("_quality")
+    return judge(durable(measure_quality(docs, text_col, "_quality")), "_quality").where("_quality.kept").drop("_quality")
 
 
 def document_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are worth training on, and what do the rules measure in each?"""
     measured = durable(measure_quality(read_documents(spark, folder).select("doc_id", "text")).drop("text"))
-    return judge(measured).select("doc_id", "quality.*")
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judge(measured).select("doc_id", *[f"quality.{c}" for c in [*first, "votes", "probability"]])
