@@ -39,25 +39,66 @@ MIN_SCORE = 0.9
 #: Documents whose identifiers stand in the same places as in more than one of this many are looked up without a shuffle.
 FREQUENT_KEYS = 1000
 _CONTEXT_CHARS = 64
+#: Items that are gathered before they are appended to a long array, and characters in a chunk of text that is cut up.
+_BLOCK = 256
+_CHUNK_CHARS = 4096
 _SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` reads it again for every item of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(items: Column, first: Column, step: Callable[[Column, Column], tuple[Column, Column]], result: str) -> Column:
+    """The results, other than NULL, of a ``step`` from each state and item to the next state and a result.
+
+    Appending copies an array, so results are gathered in blocks: time grows
+    with the power 1.5 of the array's length at most, instead of its square.
+    """
+    def one(done: Column, item: Column) -> Column:
+        state, found = step(done["state"], item)
+        return F.struct(state.alias("state"), F.concat(done["found"], F.array(found)).alias("found"))
+
+    def block(done: Column, part: Column) -> Column:
+        return F.aggregate(part, F.struct(done["state"].alias("state"), F.array().cast(f"array<{result}>").alias("found")), one,
+                           lambda now: F.struct(now["state"].alias("state"), F.concat(done["found"], F.array(now["found"])).alias("found")))
+
+    blocks = _with(items, lambda all_items: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_items) / _BLOCK).cast("int")), lambda i: F.slice(all_items, i * _BLOCK + 1, F.lit(_BLOCK))))
+    start = F.struct(first.alias("state"), F.array().cast(f"array<array<{result}>>").alias("found"))
+    return F.filter(F.flatten(F.aggregate(blocks, start, block, lambda done: done["found"])), lambda found: found.isNotNull())
+
+
 def _located(text: Column, kind: str, pattern: str, hint: str) -> Column:
     """All matches with their places in code points and the text before them."""
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    none = F.array().cast(f"array<{_SPAN}>")
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.char_length(piece["gap"])
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + F.char_length(piece["gap"])
         end = start + F.char_length(piece["value"])
         found = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), piece["value"].alias("value"),
                          F.substring(piece["gap"], -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"))
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(piece["value"].isNull(), done["found"])
-                        .otherwise(F.concat(done["found"], F.array(found))).alias("found"))
+        return F.coalesce(end, start), F.when(piece["value"].isNotNull(), found)
 
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda done: done["found"])
-    return F.when(text.rlike(hint), spans).otherwise(none)
+    return F.when(text.rlike(hint), _running(pieces, F.lit(0), step, _SPAN)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of the ``others``, found along one line of both."""
+    mark = lambda span, own: F.struct(span["start"].alias("start"), span["end"].alias("end"), own.alias("span"))
+    line = F.array_sort(F.concat(F.transform(others, lambda s: mark(s, F.lit(None).cast(_SPAN))), F.transform(spans, lambda s: mark(s, s))))
+
+    def after_others(reached: Column, m: Column) -> tuple[Column, Column]:
+        other = m["span"].isNull()
+        return F.when(other, F.greatest(reached, m["end"])).otherwise(reached), F.when(other | (reached <= m["start"]), m)
+
+    def before_others(following: Column, m: Column) -> tuple[Column, Column]:
+        return F.when(m["span"].isNull(), m["start"]).otherwise(following), F.when(following >= m["end"], m["span"])
+
+    marked = f"struct<start:int,end:int,span:{_SPAN}>"
+    clear = _running(F.reverse(_running(line, F.lit(0), after_others, marked)), F.lit(2 ** 31 - 1), before_others, _SPAN)
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), F.reverse(clear)).otherwise(spans)
 
 
 def _digits(value: Column) -> Column:
@@ -101,8 +142,7 @@ def locate(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = [F.filter(_located(text, kind, pattern, _HINTS[kind]), _is_valid(kind))
              for kind, pattern in FORMATS.items()]
     docs = docs.withColumn("_base", F.concat(*found)).withColumn("_unknown", _located(text, UNKNOWN_KIND, _UNKNOWN, "[0-9]"))
-    apart = lambda u: ~F.exists("_base", lambda b: (b["start"] < u["end"]) & (u["start"] < b["end"]))
-    return docs.withColumn("_unknown", F.filter("_unknown", apart))
+    return docs.withColumn("_unknown", _apart(F.col("_unknown"), F.col("_base")))
 
 
 def _pattern(span: Column) -> Column:
@@ -168,16 +208,21 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = add_spans(located, learn_patterns(located), "_spans").drop("_base", "_unknown")
     text = F.col(text_col)
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substr(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["parts"])
-                        .otherwise(F.concat(done["parts"], F.array(gap, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))))
-                        .alias("parts"))
+    def masked(chunks: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first, last = (F.floor(at / _CHUNK_CHARS).cast("int") for at in (start, end))
+            return F.substr(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start % _CHUNK_CHARS + 1, end - start)
+
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            mask = F.concat(part(at, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.greatest(at, span["end"]), F.when(span["start"] >= at, mask)
+
+        in_order = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+        rest = part(F.array_max(F.transform("_spans", lambda s: s["end"])), F.char_length(text))
+        return F.concat(F.array_join(_running(in_order, F.lit(0), step, "string"), ""), rest)
 
-    in_order = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    masked = F.aggregate(in_order, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), step,
-                         lambda done: F.concat(F.array_join(done["parts"], ""), F.substr(text, done["at"] + 1, F.char_length(text))))
+    # Cutting from a long text walks through all that stands before, so it is cut from short chunks.
+    masked = _with(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), F.lit(0)), masked)
     return found.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(text)).select(docs.columns)
 
 

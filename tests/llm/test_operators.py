@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from uuid import uuid4
 
 import numpy as np
@@ -184,6 +185,29 @@ def test_personal_data_equals_plain_patterns(spark):
         assert [(s["kind"], s["start"], s["end"]) for s in row["_base"]] == expected, row["text"]
 
 
+def test_texts_with_many_matches_are_masked_whole(spark):
+    # Made-up addresses and codes, some of them overlapping, over more than one block and chunk.
+    many = 10_000
+    text = "é🙂 " + "".join(f"u{i}@b.co, AB-{i:06d}\n" for i in range(many))
+    started = time.monotonic()
+    row = personal_data.locate(spark.createDataFrame([(text,)], "text string")).select(F.size("_base"), F.size("_unknown")).first()
+    masked = personal_data.mask_personal_data(spark.createDataFrame([(text,)], "text string")).first()["text"]
+    assert tuple(row) == (many, many)
+    assert re.sub(r"AB-[0-9]{6}|\[ID\]", "code", masked) == "é🙂 " + "[EMAIL], code\n" * many
+    assert time.monotonic() - started < 120
+
+
+def test_spans_apart_from_others_equal_a_plain_comparison(spark):
+    rng = random.Random(4)
+    def spans(n, most):
+        return [("id", a, a + rng.randint(1, most), "", "") for a in sorted(rng.sample(range(3000), n))]
+    rows = [(spans(rng.randint(0, 400), 9), spans(rng.randint(0, 60), 40)) for _ in range(30)]
+    kind = f"array<{personal_data._SPAN}>"
+    found = spark.createDataFrame(rows, f"a {kind}, b {kind}").select("a", "b", personal_data._apart(F.col("a"), F.col("b")).alias("c"))
+    for a, b, c in found.collect():
+        assert sorted(c) == sorted(x for x in a if not any(y["start"] < x["end"] and x["start"] < y["end"] for y in b))
+
+
 def test_contexts_find_identifiers_of_unknown_format(spark):
     # Made-up contact lines: the words before known numbers also stand before member codes.
     texts = [f"please call reach me: +1 (555) 010-{1000 + i} today" for i in range(40)] + ["later reach me: QX-77-1234 soon", "item no: QX-99-1234 sold"]
