@@ -60,6 +60,13 @@ CHURN_LABELS = T.StructType([
     T.StructField("churned", T.BooleanType()),
 ])
 
+MEMBER_PURCHASES = T.StructType([
+    T.StructField("purchase_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("purchase_date", T.DateType()),
+])
+
 RAW_TABLES = {
     "raw_customers": RAW_CUSTOMERS,
     "raw_products": RAW_PRODUCTS,
@@ -67,7 +74,8 @@ RAW_TABLES = {
     "raw_order_items": RAW_ORDER_ITEMS,
 }
 
-ALL_TABLES = {**RAW_TABLES, "order_updates": ORDER_UPDATES, "churn_labels": CHURN_LABELS}
+ALL_TABLES = {**RAW_TABLES, "order_updates": ORDER_UPDATES, "churn_labels": CHURN_LABELS,
+              "member_purchases": MEMBER_PURCHASES}
 
 # Key column of each raw input; keys are not promised unique.
 RAW_KEYS = {
