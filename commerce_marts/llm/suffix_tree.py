@@ -1,29 +1,30 @@
-"""Language-model scores from a probabilistic suffix tree.
-
-A text is read as its lower-case words, each closed by a space, and an end
-mark; the tree predicts that sequence byte by byte, so no word is unknown.
-A state is a context of up to ``DEPTH`` bytes.  A longer context is kept only
-below a kept shorter one, if it was seen at least ``MIN_CONTEXT`` times and if its
-next-byte distribution differs from the shorter context's by a
-likelihood-ratio test, so the tree grows with the corpus.
-A byte's probability comes from the longest kept suffix of what precedes it,
-smoothed towards the shorter suffixes.
-
-The tree is never held in one place.  Contexts with the same last ``STEM``
-bytes are a branch, and each branch is grown in one task, which also gives the
-probabilities of all grams in it.  Frequent grams and words go to all tasks;
-the others, which are most of a large corpus's, are looked up by joins.
+"""Language-model scores from a probabilistic suffix tree over words.
+
+A text is read as its lower-case words and an end.  A state of the tree is a
+context: no word, the word before, or the two words before.  A context is kept
+if it was seen at least ``MIN_CONTEXT`` times and if what follows it differs from
+what its longest kept suffix predicts by a likelihood-ratio test, so the tree
+grows with the corpus.  A word's
+probability comes from the longest kept suffix of what precedes it, smoothed
+towards the shorter suffixes and at last towards word frequencies.
+
+Words are told apart by ``CLASSES`` numbers, drawn by a hash, so that two words
+of context and the next word fill a 64-bit number.  The tree predicts the
+number, and frequencies tell how likely the word is among those that share it.
+
+The tree is never held in one place.  All contexts that end with the same word
+are a branch.  Every position of every text goes to its branch in one shuffle;
+the task that grows the branch scores these positions at once.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import compress, repeat
+from itertools import chain, compress, repeat
+from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,23 +34,31 @@ from pyspark.sql.types import StructType
 from commerce_marts.llm.texts import byte_slices, read_documents, send_small_batches
 from commerce_marts.session import durable
 
-#: A gram, which is a context and the byte after it, fills a 64-bit number.
-DEPTH = 7
-STEM = 3
+_BITS = 21
+CLASSES = 1 << _BITS
 MIN_CONTEXT = 2
-#: Grams and words that hold these shares of the corpus go to all tasks; the results don't depend on them.
-FREQUENT_GRAM_SHARE = 5e-8
+#: Words that hold this share of the corpus go to all tasks; the results don't depend on it.
 MIN_WORD_SHARE = 1e-6
 _END = b"\n"
-_PADDING = _END * DEPTH
+#: The numbers of what stands before a text, and of its end.
+_BEFORE, _LAST = 0, 1
 _SLICE_BYTES = 4 << 20
-#: Text bytes for each group of branches, and the smallest and largest number of groups.
-_GROUP_BYTES = 1 << 20
-_GROUPS = 512, 1 << 16
+#: Text bytes for each group of branches, and the smallest number of groups.
+_GROUP_BYTES = 24 << 20
+_MIN_GROUPS = 32
 
 
-def _mask(length: int) -> np.uint64:
-    return np.uint64((1 << 8 * length) - 1)
+class Numbers(dict):
+    """The number of a word, remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 500_000:
+            self.clear()
+        self[word] = number = crc32(word) % (CLASSES - 2) + 2
+        return number
+
+
+_numbers = Numbers()
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -63,229 +72,144 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _join_packed(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.concatenate([_unpack(data, kind) for data in column.to_pylist()] or [np.zeros(0, kind)])
+def grams(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word and end of the texts behind its context, in one number, and the text that it is in.
 
+    The word before comes first, then the one before that, then the word itself.
+    """
+    numbers = np.fromiter(chain.from_iterable(chain((_BEFORE, _BEFORE), map(_numbers.__getitem__, w), (_LAST,)) for w in words), np.uint64)
+    own = np.flatnonzero(numbers != _BEFORE)
+    bits = np.uint64(_BITS)
+    codes = (numbers[own - 1] << bits | numbers[own - 2]) << bits | numbers[own]
+    return codes, np.repeat(np.arange(len(words), dtype=np.uint32), [len(w) + 1 for w in words])
 
-def _group(codes: np.ndarray, groups: int) -> np.ndarray:
-    """The group of each gram's branch."""
-    stems = codes >> np.uint64(8) & _mask(STEM)
-    return ((stems * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)).astype(np.uint16)
 
+def _extend(contexts: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probabilities after one more word of context, where that context is kept.
 
-def _by_group(codes: np.ndarray, groups: int) -> tuple[np.ndarray, Iterator[tuple[int, slice]]]:
-    """The order of distinct grams by group and number, and the part of it that each group has."""
-    order = np.argsort(codes)
-    of = _group(codes[order], groups)
-    place = np.argsort(of, kind="stable")
-    present, first = np.unique(of[place], return_index=True)
-    return order[place], zip(present.tolist(), map(slice, first.tolist(), [*first[1:].tolist(), len(codes)]), strict=True)
+    Equal contexts stand together, each with the counts of what follows it and
+    the probabilities after the shorter context.
+    """
+    first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1]))
+    sizes = np.diff(np.append(first, len(contexts)))
+    totals, kinds = np.add.reduceat(n, first), np.add.reduceat((n > 0).astype(np.int64), first)
+    # Twice the gain in log-likelihood is chi-squared for a context that adds nothing.
+    gain = 2 * np.add.reduceat(n * np.log(np.maximum(n, 1) / np.repeat(np.maximum(totals, 1), sizes) / shorter), first)
+    kept = np.repeat((totals >= MIN_CONTEXT) & (gain > kinds + 4 * np.sqrt(2 * kinds)), sizes)
+    totals, kinds = np.repeat(totals, sizes), np.repeat(kinds, sizes)
+    return np.where(kept, (n + kinds * shorter) / np.maximum(totals + kinds, 1), shorter)
 
 
-def _sequence(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the texts packed with the ``DEPTH`` bytes before it, and where each text starts."""
-    texts = [b" ".join([*w, b""]) for w in words]
-    data = np.frombuffer(_PADDING + _PADDING.join(texts) + _END, np.uint8)
-    n = len(data) - DEPTH
-    codes = np.zeros(n, np.uint64)
-    for i in range(DEPTH + 1):
-        codes <<= np.uint64(8)
-        codes |= data[i:i + n]
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    starts = np.concatenate([[0], np.cumsum(lengths + DEPTH)[:-1]]).astype(np.int64)
-    # Padding between texts is no part of them: keep a text's bytes and its end mark.
-    own = np.ones(n, bool)
-    for gap in range(1, DEPTH):
-        own[(starts + lengths + gap)[:-1]] = False
-    return codes[own], np.concatenate([[0], np.cumsum(lengths + 1)[:-1]]).astype(np.int64)
+def branch_gains(codes: np.ndarray, n: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """How much likelier than by frequency alone each gram's last word is, as log10.
 
+    ``codes`` are all different grams of whole branches, sorted, and ``n`` how often each was learned.
+    """
+    bits, last = np.uint64(_BITS), np.uint64(CLASSES - 1)
+    plain = frequencies[(codes & last).astype(np.int64)].astype(np.float64)
+    pairs, at, place = np.unique(codes >> bits + bits << bits | codes & last, return_index=True, return_inverse=True)
+    one = _extend(pairs >> bits, np.bincount(place, n, len(pairs)), plain[at])
+    two = _extend(codes >> bits, n, one[place])
+    return np.log10(two / plain)
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words, and bytes with the ``STEM - 1`` bytes before them."""
-    names = ["word", "code", "n"]
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in byte_slices(batch.column(0), _SLICE_BYTES):
-            if not texts:
-                continue
-            words = [t.lower().split() for t in texts]
-            counts: Counter[bytes] = Counter({_END: len(texts)})
-            for w in words:
-                counts.update(w)
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.nulls(len(counts), pa.int64()),
-                                              pa.array(list(counts.values()), pa.int64())], names=names)
-            found = np.bincount((_sequence(words)[0] & _mask(STEM)).astype(np.int64))
-            codes = np.flatnonzero(found)
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(codes), pa.binary()), pa.array(codes, pa.int64()),
-                                              pa.array(found[codes], pa.int64())], names=names)
-
-
-@dataclass
-class Level:
-    """Kept contexts of one length, with the counts of the bytes that follow them."""
-
-    pairs: np.ndarray      # context and next byte in one number, sorted
-    counts: np.ndarray
-    contexts: np.ndarray   # sorted
-    totals: np.ndarray     # occurrences of the context
-    kinds: np.ndarray      # different bytes seen after it
-
-    def find(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the contexts stand, and whether they are kept."""
-        if not len(self.contexts):
-            return np.zeros(len(contexts), np.int64), np.zeros(len(contexts), bool)
-        at = np.minimum(np.searchsorted(self.contexts, contexts), len(self.contexts) - 1)
-        return at, self.contexts[at] == contexts
-
-    def seen(self, pairs: np.ndarray) -> np.ndarray:
-        """How often the pairs occurred, whose contexts are kept."""
-        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pairs, self.counts[at], 0)
-
-
-@dataclass
-class SuffixTree:
-    """The kept contexts by length."""
-
-    levels: list[Level]
-
-    def grown(self, codes: np.ndarray, counts: np.ndarray, depth: int = DEPTH) -> SuffixTree:
-        """This tree with further levels, from all grams of the branches that are to grow."""
-        levels = list(self.levels)
-        codes, counts = codes[counts > 0], counts[counts > 0]
-        for length in range(len(levels), depth + 1):
-            if length:
-                below = levels[-1].find(codes >> np.uint64(8) & _mask(length - 1))[1]
-                codes, counts = codes[below], counts[below]
-            pairs, place = np.unique(codes & _mask(length + 1), return_inverse=True)
-            n = np.bincount(place, counts, len(pairs)).astype(np.int64)
-            contexts, first, kinds = np.unique(pairs >> np.uint64(8), return_index=True, return_counts=True)
-            totals = np.add.reduceat(n, first) if len(first) else n
-            if length and len(first):
-                shorter = levels[-1]
-                share = shorter.seen(pairs & _mask(length)) / np.repeat(shorter.totals[shorter.find(contexts & _mask(length - 1))[0]], kinds)
-                # Twice the gain in log-likelihood is chi-squared for a context that adds nothing.
-                gain = 2 * np.add.reduceat(n * np.log(n / np.repeat(totals, kinds) / share), first)
-                kept = (totals >= MIN_CONTEXT) & (gain > kinds + 4 * np.sqrt(2 * kinds))
-                rows = np.repeat(kept, kinds)
-                pairs, n, contexts, totals, kinds = pairs[rows], n[rows], contexts[kept], totals[kept], kinds[kept]
-            levels.append(Level(pairs, n, contexts, totals, kinds))
-        return SuffixTree(levels)
-
-    def log10_probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """Of each code's last byte after the bytes before it."""
-        codes = codes.astype(np.uint64)
-        p = np.full(len(codes), 1 / 256)
-        rows = np.arange(len(codes))  # those whose shorter contexts are all kept
-        for length, level in enumerate(self.levels):
-            at, kept = level.find(codes[rows] >> np.uint64(8) & _mask(length))
-            rows, at = rows[kept], at[kept]
-            if not len(rows):
-                break
-            n = level.seen(codes[rows] & _mask(length + 1))
-            p[rows] = (n + level.kinds[at] * p[rows]) / (level.totals[at] + level.kinds[at])
-        return np.log10(p)
-
-
-def gram_probabilities(docs: DataFrame, learn_from: Column, text_col: str, trunk: SuffixTree, groups: int, least: float) -> DataFrame:
-    """The log10 probabilities of all grams in the texts, a row for each group of branches.
-
-    Grams seen at least ``least`` times are in columns of their own.
+            counts: Counter[bytes] = Counter({_END: len(texts)} if texts else {})
+            for text in texts:
+                counts.update(text.lower().split())
+            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
+
+
+def class_frequencies(words: DataFrame, total: int, different: int) -> np.ndarray:
+    """The share of each number in the corpus, with 0.1 added for each word and 0.1 for all unknown ones."""
+    number = F.when(F.col("word") == F.lit(_END), _LAST).otherwise(F.crc32("word") % (CLASSES - 2) + 2).cast("int")
+    table = words.groupBy(number.alias("number")).agg((F.sum("n") + 0.1 * F.count(F.lit(1))).cast("float").alias("weight")).toArrow()
+    weights = np.full(CLASSES, 0.1 / CLASSES)
+    weights[table["number"].to_numpy()] += table["weight"].to_numpy()
+    return (weights / (total + 0.1 * (different + 1))).astype(np.float32)
+
+
+def context_gains(tagged: DataFrame, frequencies: np.ndarray, groups: int) -> DataFrame:
+    """(tag, gain): what contexts add to the log10 probability of each text, in parts that are to be summed.
+
+    ``tagged`` has a tag, the text in bytes and whether it is learned from; tags rise by one within a partition.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(trunk)
+    shared = tagged.sparkSession.sparkContext.broadcast(frequencies)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in byte_slices(batch.column(0), _SLICE_BYTES):
+            for texts in byte_slices(batch.column(1), _SLICE_BYTES):
                 if not texts:
                     continue
-                learned = batch.column(1).slice(done, len(texts)).to_numpy(zero_copy_only=False)
+                tag = batch.column(0)[done].as_py()
+                learned = batch.column(2).slice(done, len(texts)).to_numpy(zero_copy_only=False)
                 done += len(texts)
-                codes, starts = _sequence([t.lower().split() for t in texts])
-                place, codes_of = pd.factorize(codes)
-                uses = np.bincount(place)
-                n = np.bincount(place[np.repeat(learned, np.diff([*starts, len(codes)]))], minlength=len(uses))
-                order, parts = _by_group(codes_of, groups)
-                rows = [(group, *(_pack(x[order[part]]) for x in (codes_of, n.astype(np.uint32), (uses - n).astype(np.uint32)))) for group, part in parts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["part", "codes", "n", "other"])
-
-    def grow(table: pa.Table) -> pa.Table:
-        codes, place = np.unique(_join_packed(table["codes"], np.uint64), return_inverse=True)
-        n, other = (np.bincount(place, _join_packed(table[c], np.uint32)).astype(np.int64) for c in ("n", "other"))
-        logs = shared.value.grown(codes, n).log10_probabilities(codes).astype(np.float32)
-        often = n + other >= least
-        packed = [_pack(x[rows]) for rows in (~often, often) for x in (codes, logs)]
-        return pa.table([table["part"][:1], *([x] for x in packed)], names=["part", "codes", "logs", "often_codes", "often_logs"])
-
-    return (docs.select(F.col(text_col).cast("binary"), F.coalesce(learn_from, F.lit(False)))
-            .mapInArrow(count, "part long, codes binary, n binary, other binary").groupBy("part")
-            .applyInArrow(grow, "part long, codes binary, logs binary, often_codes binary, often_logs binary"))
-
-
-def _look_up(places: pa.Table, grams: pa.Table) -> pa.Table:
-    """What the grams of one group add to the score of each text."""
-    codes, logs = _join_packed(grams["codes"], np.uint64), _join_packed(grams["logs"], np.float32)
-    tags, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
-    for tag, wanted, owners in zip(*(places[c].to_pylist() for c in ("tag", "codes", "owners")), strict=True):
-        texts, place = np.unique(_unpack(owners, np.uint32), return_inverse=True)
-        tags.append(tag + texts.astype(np.int64))
-        scores.append(np.bincount(place, logs[np.searchsorted(codes, _unpack(wanted, np.uint64))]))
-    return pa.table({"tag": np.concatenate(tags), "score": np.concatenate(scores)})
-
-
-def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", output: str = "likelihood") -> DataFrame:
+                codes, owners = grams([t.lower().split() for t in texts])
+                order = np.argsort(codes)
+                codes, owners = codes[order], (owners << np.uint32(1) | learned[owners])[order]
+                # Numbers are drawn by a hash, so equal ranges of them hold about equally many branches.
+                of = (codes >> np.uint64(2 * _BITS)) * np.uint64(groups) >> np.uint64(_BITS)
+                parts, first = np.unique(of, return_index=True)
+                cuts = list(map(slice, first, [*first[1:], len(codes)]))
+                yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int64)), pa.array([tag] * len(cuts), pa.int64()),
+                                                  *(pa.array([_pack(x[c]) for c in cuts], pa.binary()) for x in (codes, owners))],
+                                                 names=["part", "tag", "codes", "owners"])
+
+    def score(table: pa.Table) -> pa.Table:
+        codes = [_unpack(data, np.uint64) for data in table["codes"].to_pylist()]
+        owners = [_unpack(data, np.uint32) for data in table["owners"].to_pylist()]
+        distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
+        n = np.bincount(place, np.concatenate(owners) & np.uint32(1), len(distinct))
+        gains = branch_gains(distinct, n, shared.value)[place]
+        tags, sums, done = [], [], 0
+        for tag, of in zip(table["tag"].to_pylist(), owners, strict=True):
+            texts = of >> np.uint32(1)
+            present = np.flatnonzero(np.bincount(texts))
+            tags.append(tag + present)
+            sums.append(np.bincount(texts, gains[done:done + len(of)])[present])
+            done += len(of)
+        return pa.table({"tag": np.concatenate(tags), "gain": np.concatenate(sums)})
+
+    return (tagged.mapInArrow(deal, "part long, tag long, codes binary, owners binary").groupBy("part")
+            .applyInArrow(score, "tag long, gain double"))
+
+
+def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", output: str = "likelihood", stored: bool = False) -> DataFrame:
     """The other columns of every row and a struct of n_tokens, n_known, train_tokens, base_score and score.
 
     ``learn_from`` says which rows the counts and the tree are learned from.
     ``base_score`` is the log10 probability under word frequencies with 0.1
-    added to each count, ``score`` that under the suffix tree.  A text without
-    words has its end mark only.  With nothing to learn from, the tree gives
-    all bytes the same probability.
+    added to each count, ``score`` that under the suffix tree; both give all
+    unknown words together the share of a word counted 0.1 times.  A missing text
+    or one without words has its end only.  Repeated rows each count and get
+    the same score.  With nothing to learn from, the scores are equal.
+
+    The rows are read several times and must come in the same order each time.
+    Say ``stored`` if they are read straight from files; else they are stored first.
     """
     spark = docs.sparkSession
     send_small_batches(spark)
-    counted = durable(docs.where(learn_from).select(F.col(text_col).cast("binary"))
-                      .mapInArrow(_count, "word binary, code long, n long").groupBy("word", "code").agg(F.sum("n").alias("n")))
-    words = counted.where("word IS NOT NULL").select("word", "n")
+    learned = F.coalesce(learn_from, F.lit(False))
+    others = [c for c in docs.columns if c not in (text_col, output)]
+    carried = [f"carried_{i}" for i in range(len(others))]
+    source = docs.select(F.col(text_col).cast("binary").alias("text"), learned.alias("learned"), *[F.col(c).alias(name) for c, name in zip(others, carried, strict=True)])
+    source = source if stored else durable(source)
+    words = durable(source.where("learned").select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     below = np.log10(total + 0.1 * (different + 1))
     frequent = words.where(F.col("n") >= MIN_WORD_SHARE * total).toArrow()
     log_of = dict(zip(frequent["word"].to_pylist(), (np.log10(frequent["n"].to_numpy() + 0.1) - below).tolist(), strict=True))
-    stems = counted.where("code IS NOT NULL").select("code", "n").toArrow()
-    trunk = SuffixTree([]).grown(stems["code"].to_numpy().astype(np.uint64), stems["n"].to_numpy(), STEM - 1)
-    size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("binary")))).first()[0] or 0
-    groups = min(max(size // _GROUP_BYTES, _GROUPS[0]), _GROUPS[1])
-    grams = durable(gram_probabilities(docs, learn_from, text_col, trunk, groups, FREQUENT_GRAM_SHARE * size))
-    often = grams.select("often_codes", "often_logs").toArrow()
-    often_codes, often_logs = _join_packed(often["often_codes"], np.uint64), _join_packed(often["often_logs"], np.float32)
-    order = np.argsort(often_codes)
-    # The last entry is no text's gram, so every search ends at an entry.
-    shared = spark.sparkContext.broadcast((log_of, np.append(often_codes[order], _mask(DEPTH + 1)), np.append(often_logs[order], np.float32(0))))
-
-    others = [c for c in docs.columns if c not in (text_col, output)]
-    carried = [f"carried_{i}" for i in range(len(others))]
-
-    def rare_grams(tag: int, distinct: np.ndarray, place: np.ndarray, rare: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
-        """A row for each group of branches: rare grams, and how many rows after ``tag`` the text of each is."""
-        rare = np.flatnonzero(rare)
-        order, parts = _by_group(distinct[rare], groups)
-        rank = np.full(len(distinct), -1)
-        rank[rare[order]] = np.arange(len(rare))
-        ranks = rank[place]
-        wanted = np.flatnonzero(ranks >= 0)
-        wanted = wanted[np.argsort(ranks[wanted], kind="stable")]
-        codes, ranks = distinct[place[wanted]], ranks[wanted]
-        owners = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)[wanted]
-        rows = []
-        for group, part in parts:
-            own = slice(*np.searchsorted(ranks, [part.start, part.stop]))
-            rows.append((group, _pack(codes[own]), _pack(owners[own])))
-        columns = dict(zip(["part", "codes", "owners"], map(pa.array, zip(*rows, strict=True)), strict=True))
-        columns["tag"] = pa.array([tag] * len(rows), pa.int64())
-        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(len(rows), f.type)) for f in fields], schema=fields)
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tagged = source.withColumn("tag", F.monotonically_increasing_id())
+    gains = context_gains(tagged.select("tag", "text", "learned"), class_frequencies(words, total, different), max(size // _GROUP_BYTES, _MIN_GROUPS))
+    shared = spark.sparkContext.broadcast(log_of)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_of, often_codes, often_logs = shared.value
+        """A row for each text, under a key that is no word, then one for each of its rare words."""
+        log_of = shared.value
         for batch in batches:
             done = 0
             for texts in byte_slices(batch.column(1), _SLICE_BYTES):
@@ -294,19 +218,10 @@ def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", out
                 rest_of_row = [c.slice(done, len(texts)) for c in batch.columns[2:]]
                 tags = batch.column(0).slice(done, len(texts)).to_pylist()
                 done += len(texts)
-                words = [t.lower().split() for t in texts]
-                codes, starts = _sequence(words)
-                place, distinct = pd.factorize(codes)
-                at = np.searchsorted(often_codes, distinct)
-                often = often_codes[at] == distinct
-                scores = np.add.reduceat(np.where(often, often_logs[at], 0).astype(np.float64)[place], starts)
-                if not often.all():
-                    yield rare_grams(tags[0], distinct, place, ~often, np.diff([*starts, len(codes)]))
-                # A row for the text itself, under a key that is no word, then one for each of its rare words.
                 rows = [(tag, b" %d" % tag, 0) for tag in tags]
                 sizes, known, base = [], [], []
-                for tag, w in zip(tags, words, strict=True):
-                    w = [*w, _END]
+                for tag, text in zip(tags, texts, strict=True):
+                    w = [*text.lower().split(), _END]
                     logs = np.fromiter(map(log_of.get, w, repeat(np.nan)), np.float64, len(w))
                     rare = np.isnan(logs)
                     sizes.append(len(w))
@@ -315,31 +230,24 @@ def score_texts(docs: DataFrame, learn_from: Column, text_col: str = "text", out
                     rows += [(tag, word, n) for word, n in Counter(compress(w, rare)).items()]
                 keys, names, numbers = zip(*rows, strict=True)
                 rest = len(rows) - len(texts)
-                pad = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(rest, kind)])
+                columns = [pa.array(sizes, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()), *rest_of_row]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), pa.array(names, pa.binary()), pa.array(numbers, pa.int64()), pad(sizes, pa.int64()),
-                     pad(known, pa.int64()), pad(base, pa.float64()), pad(scores, pa.float64()), *[pa.nulls(len(rows), f.type) for f in list(fields)[7:10]],
-                     *[pa.concat_arrays([c, pa.nulls(rest, c.type)]) for c in rest_of_row]], names=[f.name for f in fields])
-
-    tagged = docs.select(F.monotonically_increasing_id().alias("tag"), F.col(text_col).cast("binary").alias("text"),
-                         *[F.col(c).alias(name) for c, name in zip(others, carried, strict=True)])
-    types = [f"{name} {tagged.schema[name].dataType.simpleString()}" for name in carried]
-    returns = ", ".join(["tag long, word binary, times long, n_tokens long, n_known long, base double, score double, part long, codes binary, owners binary", *types])
-    fields = pa.schema(list(to_arrow_type(StructType.fromDDL(returns))))
-    parts = durable(tagged.mapInArrow(run, returns))
-    looked_up = (parts.where("part IS NOT NULL").select("part", "tag", "codes", "owners").groupBy("part")
-                 .cogroup(grams.select("part", "codes", "logs").groupBy("part")).applyInArrow(_look_up, "tag long, score double")
-                 .groupBy("tag").agg(F.sum("score").alias("score")))
-    parts = parts.where("part IS NULL").drop("part", "codes", "owners").unionByName(looked_up, allowMissingColumns=True)
+                    [pa.array(keys, pa.int64()), pa.array(names, pa.binary()), pa.array(numbers, pa.int64()),
+                     *[pa.concat_arrays([c, pa.nulls(rest, c.type)]) for c in columns]], names=names_out)
+
+    types = [f"{name} {source.schema[name].dataType.simpleString()}" for name in carried]
+    returns = ", ".join(["tag long, word binary, times long, n_tokens long, n_known long, base double", *types])
+    names_out = [f.name for f in to_arrow_type(StructType.fromDDL(returns))]
+    parts = tagged.select("tag", "text", *carried).mapInArrow(run, returns)
     rare = words.where(F.col("n") < MIN_WORD_SHARE * total)
     c = F.coalesce("n", F.lit(0))
-    scored = parts.join(rare, "word", "left").groupBy("tag").agg(
-        F.struct(
-            F.max("n_tokens").alias("n_tokens"),
-            (F.max("n_known") + F.sum(F.when(c > 0, F.col("times")).otherwise(0))).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.max("base") + F.sum(F.col("times") * (F.log10(c + 0.1) - float(below)))).alias("base_score"),
-            F.sum("score").alias("score")).alias("likelihood"),
+    by_text = (parts.join(rare, "word", "left")
+               .withColumn("known", F.coalesce("n_known", F.lit(0)) + F.when(c > 0, F.col("times")).otherwise(0))
+               .withColumn("base", F.coalesce("base", F.lit(0.0)) + F.col("times") * (F.log10(c + 0.1) - float(below)))
+               .drop("word", "times", "n", "n_known").unionByName(gains, allowMissingColumns=True))
+    scored = by_text.groupBy("tag").agg(
+        F.struct(F.max("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                 F.sum("base").alias("base_score"), (F.sum("base") + F.sum("gain")).alias("score")).alias("likelihood"),
         *[F.first(name, ignorenulls=True).alias(name) for name in carried])
     return scored.select(*[F.col(name).alias(c) for name, c in zip(carried, others, strict=True)], F.col("likelihood").alias(output))
 
@@ -348,5 +256,4 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely is each document under a language model learned from nine tenths of them?"""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     docs = read_documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
-    return score_texts(docs, ~F.col("held_out")).select(
-        "doc_id", "held_out", "likelihood.*")
+    return score_texts(docs, ~F.col("held_out"), stored=True).select("doc_id", "held_out", "likelihood.*")

@@ -1,6 +1,7 @@
 """Text operators against brute force on small made-up tables with odd rows."""
 
 import hashlib
+import math
 import random
 import re
 import time
@@ -242,33 +243,73 @@ def test_found_identifiers_bring_in_patterns_without_seeds(spark):
     assert {r["doc_id"]: r["text"] for r in masked.collect()}[len(texts) - 1] == "my member code [ID] is new"
 
 
-def test_tree_probabilities_sum_to_one_and_beat_word_frequencies(docs):
-    scored = suffix_tree.score_texts(docs, F.coalesce(F.col("doc_id") % 5 != 0, F.lit(False)))
-    rows = scored.select("doc_id", "score", "likelihood.*").collect()
-    assert len(rows) == docs.count()
-    held_out = [r for r in rows if r["doc_id"] is not None and r["doc_id"] % 5 == 0 and r["n_tokens"] > 20]
-    assert sum(r[6] for r in held_out) < 0 and all(np.isfinite(r["base_score"]) for r in rows)
-    grams, _ = suffix_tree._sequence([[b"abc", b"abd"], [], [b"b"]])
-    assert len(grams) == 9 + 1 + 3 and [int(g) & 255 for g in grams] == list(b"abc abd \n\nb \n")
-    tree = suffix_tree.SuffixTree([]).grown(grams, np.full(len(grams), 5))
-    after = (int(grams[4]) >> 8 << 8) + np.arange(256)
-    assert np.isclose((10 ** tree.log10_probabilities(after)).sum(), 1)
+def _plain_tree_scores(texts, learned):
+    """n_tokens, n_known, train_tokens, base_score and score by dictionaries of words, context after context."""
+    tokens = [[w.lower() for w in (t or "").split()] + ["\n"] for t in texts]
+    follow = {}
+    for sequence in (s for s, l in zip(tokens, learned) if l):
+        for i, w in enumerate(sequence):
+            before = ("", "", *sequence)[i:i + 2]
+            for context in ((), before[1:], before):
+                follow.setdefault(context, {}).setdefault(w, 0)
+                follow[context][w] += 1
+    counts = follow.get((), {})
+    total = sum(counts.values())
+    size = total + 0.1 * (len(counts) + 1)
+
+    def after(context, w):
+        if not context:
+            return (counts.get(w, 0) + 0.1) / size
+        shorter = after(context[1:], w)
+        seen = follow.get(context, {})
+        n, kinds = sum(seen.values()), len(seen)
+        gain = 2 * sum(c * math.log(c / n / after(context[1:], x)) for x, c in seen.items())
+        if n >= 2 and gain > kinds + 4 * math.sqrt(2 * kinds):
+            return (seen.get(w, 0) + kinds * shorter) / (n + kinds)
+        return shorter
+
+    rows = []
+    for s in tokens:
+        logs = [math.log10(after(("", "", *s)[i:i + 2], w)) for i, w in enumerate(s)]
+        rows.append((len(s), sum(w in counts for w in s), total, sum(math.log10(after((), w)) for w in s), sum(logs)))
+    return rows
+
+
+@pytest.mark.parametrize("word_share", [1e-6, 0.01, 1.0])
+def test_tree_scores_equal_a_plain_tree(spark, monkeypatch, word_share):
+    monkeypatch.setattr(suffix_tree, "MIN_WORD_SHARE", word_share)
+    rng = random.Random(8)
+    texts = [None, "", " \n ", "one", "Ünï cödé " * 9, "new words only"] + [_prose(rng, rng.randint(5, 60)) for _ in range(40)]
+    texts += [texts[-1]] * 3 + ["out of the river and over the stone"] * 12
+    learned = [i % 5 != 0 for i in range(len(texts))]
+    table = spark.createDataFrame(list(zip(range(len(texts)), texts, learned, ["x"] * len(texts))), "doc_id long, text string, learned boolean, tag string")
+    scored = suffix_tree.score_texts(table.repartition(3), F.col("learned"))
+    assert scored.columns == ["doc_id", "learned", "tag", "likelihood"]
+    got = [tuple(r) for r in scored.orderBy("doc_id").select("likelihood.*").collect()]
+    want = _plain_tree_scores(texts, learned)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert g[:3] == w[:3] and np.allclose(g[3:], w[3:], rtol=1e-4)
+
+
+def test_tree_beats_word_frequencies_on_held_out_texts(spark):
+    rng = random.Random(5)
+    # Made-up texts in which a word's follower depends on the two words before it.
+    def text():
+        words = [rng.choice(WORDS), rng.choice(WORDS)]
+        while len(words) < 80:
+            words.append(WORDS[(WORDS.index(words[-1]) + WORDS.index(words[-2]) + rng.randint(0, 1)) % len(WORDS)])
+        return " ".join(words)
+    table = spark.createDataFrame([(i, text()) for i in range(300)], "doc_id long, text string")
+    scored = suffix_tree.score_texts(table, F.col("doc_id") >= 50).where("doc_id < 50").select("likelihood.*").collect()
+    # Of 20 words two can follow, so a token needs 0.3 instead of 1.3 digits.
+    assert sum(r["score"] for r in scored) > 0.4 * sum(r["base_score"] for r in scored)
+
+
+def test_tree_without_texts_or_without_any_to_learn_from(docs):
     assert suffix_tree.score_texts(docs.limit(0), F.lit(True)).count() == 0
-
-
-def test_tree_keeps_contexts_however_large_the_corpus_is(spark, monkeypatch):
-    # Made-up texts: "zq" is followed by "x" 8 times among millions of other bytes.
-    texts = ["the river walks under the bright stone " * 5000] * 40 + ["zqx"] * 8 + ["zqx", "zqe"]
-    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
-
-    def scores():
-        return {r[0]: r[1] for r in suffix_tree.score_texts(table, F.col("doc_id") < 48).select("doc_id", "likelihood.score").collect()}
-
-    sent = scores()
-    assert sent[48] - sent[49] > 2
-    monkeypatch.setattr(suffix_tree, "FREQUENT_GRAM_SHARE", 1e-5)
-    joined = scores()
-    assert all(np.isclose(joined[i], sent[i], rtol=1e-5) for i in sent)
+    rows = suffix_tree.score_texts(docs, F.lit(None).cast("boolean")).select("likelihood.*").collect()
+    assert len(rows) == docs.count() and all(r["score"] == r["base_score"] and r["train_tokens"] == 0 for r in rows)
 
 
 def test_classifier_separates_held_out_texts(spark, docs):
