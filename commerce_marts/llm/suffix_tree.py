@@ -159,9 +159,8 @@ def context_gains(tagged: DataFrame, frequencies: np.ndarray, groups: int) -> Da
                                                  names=["part", "tag", "codes", "owners"])
 
     def score(table: pa.Table) -> pa.Table:
-        codes = [_unpack(data, np.uint64) for data in table["codes"].to_pylist()]
         owners = [_unpack(data, np.uint32) for data in table["owners"].to_pylist()]
-        distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
+        distinct, place = np.unique(np.concatenate([_unpack(data, np.uint64) for data in table["codes"].to_pylist()]), return_inverse=True)
         n = np.bincount(place, np.concatenate(owners) & np.uint32(1), len(distinct))
         gains = branch_gains(distinct, n, shared.value)[place]
         tags, sums, done = [], [], 0
