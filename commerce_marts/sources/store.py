@@ -110,9 +110,9 @@ class MartStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(f"{self.location(layer, name)}/{version}")
 
-    def read_all(self, layer: str, name: str) -> DataFrame:
-        """All complete versions together, for a table whose versions each hold a part of its rows."""
-        versions = self.complete_versions(layer, name)
+    def read_all(self, layer: str, name: str, versions: list[str] | None = None) -> DataFrame:
+        """All complete versions together (or those named), for a table whose versions each hold a part of its rows."""
+        versions = versions or self.complete_versions(layer, name)
         if not versions:
             raise FileNotFoundError(f"no complete version of {layer}.{name} under {self.root}")
         return self.spark.read.option("mergeSchema", True).parquet(*[f"{self.location(layer, name)}/{v}" for v in versions])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_marts.functions.dates import utc_day
+from commerce_marts.operators.sequence import sequence_within
 from commerce_marts.plans.staging import clean_order_items
 from commerce_marts.schemas import ORDER_LINE_FEED, ORDER_UPDATES, RAW_ORDERS
 from commerce_marts.session import durable
@@ -21,6 +22,8 @@ from commerce_marts.streaming.feeds import order_days, read_stream, use_rocksdb,
 
 DAY_PARTS = "day date, published_revenue decimal(24,2), late_lines bigint, correction decimal(24,2)"
 CHANGE_PARTS = "order_id bigint, change struct<updated_at:timestamp,update_id:bigint,op:string,customer_id:bigint,status:string>"
+STATUS_PARTS = "order_id bigint, updated_at timestamp, latest struct<update_id:bigint,pending:boolean>"
+PENDING_LIMIT = "72 hours"
 LINE_PARTS = "order_id bigint, lines bigint, order_total decimal(24,2)"
 
 
@@ -93,6 +96,45 @@ def live_order_totals(spark: SparkSession, changes_source: str, lines_source: st
         F.col("order_total").cast("decimal(20,2)").alias("order_total"))
 
 
+def pending_spans(changes: DataFrame) -> DataFrame:
+    """(order_id, pending_since, ended_at) for every time an order was pending; ended_at is NULL while it is.
+
+    ``changes`` has one row per order and time: order_id, updated_at and pending.
+    """
+    ended = (~F.col("pending")).cast("int")
+    counted = sequence_within(changes, ["order_id"], [F.col("updated_at").asc()], running={"ends": ended})
+    # The change that ends a span is counted to it, not to the next one.
+    return (counted.groupBy("order_id", (F.col("ends") - ended).alias("span"))
+            .agg(F.min(F.when(F.col("pending"), F.col("updated_at"))).alias("pending_since"),
+                 F.max(F.when(~F.col("pending"), F.col("updated_at"))).alias("ended_at"))
+            .where(F.col("pending_since").isNotNull()).drop("span"))
+
+
+def overdue_orders(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Orders that stayed pending for more than three days, from order changes read as a stream.
+
+    An order without further changes is overdue once the feed as a whole has
+    moved on by three days.  Changes that arrive late count at their own time, so
+    they also take back what was reported before.
+    """
+    pending = (F.col("op") != "delete") & F.col("status").eqNullSafe("pending")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(sink)(batch.groupBy("order_id", "updated_at").agg(
+            F.max(F.struct("update_id", pending.alias("pending"))).alias("latest")), batch_id)
+
+    query = (read_stream(spark, source, ORDER_UPDATES, max_files).writeStream.foreachBatch(store)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    parts = spark.read.schema(STATUS_PARTS).parquet(f"{sink}/batch=*")
+    changes = parts.groupBy("order_id", "updated_at").agg(F.max("latest").alias("latest"))
+    now = parts.agg(F.max("updated_at").alias("now"))
+    overdue_at = F.col("pending_since") + F.expr(f"INTERVAL {PENDING_LIMIT}")
+    return (pending_spans(changes.select("order_id", "updated_at", "latest.pending")).crossJoin(F.broadcast(now))
+            .where(F.coalesce("ended_at", "now") > overdue_at)
+            .select("order_id", "pending_since", overdue_at.alias("overdue_at"), "ended_at"))
+
+
 # Query functions over a folder of raw exports.  Each call streams into a fresh folder under the mart store.
 
 def stream_late_line_corrections(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,3 +153,29 @@ def stream_live_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     return publish_table(store, live_order_totals(
         spark, table_path(folder, "order_updates"), table_path(folder, "order_line_feed"), f"{base}/sink", f"{base}/checkpoint"),
         "live_order_totals")
+
+
+def stream_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Which orders stayed pending for more than three days, and when did each wait end?"""
+    store = MartStore(spark)
+    base = f"{store.root}/streams/overdue_orders/{new_version()}"
+    return publish_table(store, overdue_orders(
+        spark, table_path(folder, "order_updates"), f"{base}/sink", f"{base}/checkpoint"), "overdue_orders")
+
+
+# Reference SQL (DuckDB).
+
+OVERDUE_ORDERS_SQL = """
+with changes as (
+    select order_id, updated_at, arg_max(op <> 'delete' and coalesce(status, '') = 'pending', update_id) as pending
+    from order_updates group by all
+),
+turns as (
+    select * from (select *, lag(pending) over (partition by order_id order by updated_at) as before from changes)
+    where pending is distinct from before
+),
+spans as (select *, lead(updated_at) over (partition by order_id order by updated_at) as ended_at from turns)
+select order_id, updated_at as pending_since, updated_at + interval 72 hour as overdue_at, ended_at
+from spans
+where pending and coalesce(ended_at, (select max(updated_at) from order_updates)) > updated_at + interval 72 hour
+"""
