@@ -1,5 +1,6 @@
 from decimal import Decimal
 
+from commerce_marts.plans.marts import order_totals
 from commerce_marts.plans.models import Models
 from tests.builders import raw
 
@@ -77,3 +78,13 @@ def test_empty_inputs_give_empty_outputs(spark):
     m = models(spark)
     for name in ["fct_orders", "dim_customers", "dim_products", "customer_lifetime_value", "rfm_segmentation"]:
         assert getattr(m, name)().count() == 0
+
+
+def test_lines_are_dealt_by_order_once(spark):
+    m = models(spark, prods=[(10, "p", "c", 10, 4)], ords=[(1, 1, "2024-02-01", "completed", None)],
+               its=[(1, 1, 10, 1, 10), (2, 1, 10, 2, 10), (3, 1, None, 1, 5), (4, None, 10, 1, 10)])
+    totals = order_totals(m.stg_order_items(), m.stg_products())
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(order_id") == 1
+    got = {r.order_id: (r.total_items, r.distinct_products) for r in totals.collect()}
+    assert got == {1: (4, 1), None: (1, 1)}
