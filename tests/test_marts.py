@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 
 from commerce_marts.plans.marts import order_totals
@@ -88,3 +89,13 @@ def test_lines_are_dealt_by_order_once(spark):
     assert plan.count("hashpartitioning(order_id") == 1
     got = {r.order_id: (r.total_items, r.distinct_products) for r in totals.collect()}
     assert got == {1: (4, 1), None: (1, 1)}
+
+
+def test_orders_of_a_product_are_counted_without_holding_all_lines(spark):
+    m = models(spark, prods=[(10, "p", "c", 10, 4), (11, "q", "c", 10, 4)],
+               ords=[(1, 1, "2024-02-01", "completed", None), (1, 1, "2024-02-01", "completed", None), (2, 1, "2024-02-01", "pending", None),
+                     (3, 1, "2024-02-01", "cancelled", None)],
+               its=[(1, 1, 10, 1, 10), (2, 1, 10, 2, 10), (3, 2, 10, 1, 10), (4, 3, 10, 1, 10), (5, 3, 11, 1, 10)])
+    products = m.dim_products()
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*order_id", products._jdf.queryExecution().executedPlan().toString())
+    assert {r.product_id: (r.total_units_sold, r.times_ordered) for r in products.collect()} == {10: (7, 2), 11: (0, 0)}
