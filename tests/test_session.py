@@ -1,6 +1,6 @@
 import pytest
 
-from commerce_marts.session import INPUT_PER_PARTITION, fit_shuffles
+from commerce_marts.session import INPUT_PER_PARTITION, SCANNED_PER_TASK, fit_shuffles
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -23,3 +23,8 @@ def test_a_task_size_set_by_the_user_stays(session):
     session.conf.set(TASK_SIZE, "8m")
     fit_shuffles(session, 1000)
     assert session.conf.get(TASK_SIZE) == "8m"
+
+
+def test_a_task_reads_a_bounded_part_of_a_file(session):
+    fit_shuffles(session, 1000)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == str(SCANNED_PER_TASK)
