@@ -4,14 +4,16 @@
 sentencepiece model.  Both encode a text with a space before it.  Neither joins
 symbols over a single space between two other characters, so a text is cut
 there and each different piece is encoded and aligned once per worker.
+Encoding takes most of the time, so texts are encoded once: what later steps
+need is stored, in slices of many texts.
 
 Tokens are linked where their byte ranges overlap.  The corpus-wide counts of
 linked pairs are gathered in three steps.  Each task counts its own pairs.  The
 different pairs get a minimal perfect hash function, which numbers them without
 gaps.  The tasks' counts are then added up as plain vectors indexed by that
-number, first within groups of tasks and then over the groups.  In a second
-pass over the texts each link looks up its pair: the function gives the place,
-and the pair stored there confirms it.
+number, first within groups of tasks and then over the groups.  At last each
+link of the stored slices looks up its pair: the function gives the place, and
+the pair stored there confirms it.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +34,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commerce_marts.llm.perfect_hash import PerfectHash
-from commerce_marts.llm.texts import byte_slices, read_documents, send_small_batches, text_function
+from commerce_marts.llm.texts import byte_slices, read_documents, send_small_batches
 from commerce_marts.session import durable
 
 #: Characters of different pieces that a worker remembers between slices of texts.
 REMEMBERED_CHARACTERS = 5 << 20
-#: Pairs in one part of the table, and parts that a worker holds at once. More parts take more passes over the texts.
+#: Pairs in one part of the table, and parts that a worker holds at once. More parts take more passes over the stored slices.
 PART_PAIRS = 1 << 18
 PASS_PARTS = 32
 #: Vectors added up by one task.
@@ -52,6 +55,23 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Slice(NamedTuple):
+    """What is kept of some texts: the measures of each, and the linked pairs of their different pieces."""
+
+    sizes: np.ndarray  # tokens of A, tokens of B, groups and links of each text
+    digests: list[str]  # of each text's groups
+    n_pieces: np.ndarray  # pieces of each text
+    pieces: np.ndarray  # the texts' pieces by number, one text after the other
+    n_links: np.ndarray  # links of each different piece
+    pairs: np.ndarray  # the linked pairs, one piece after the other
+
+
+def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of consecutive rows, of as many at a time as ``lengths`` says."""
+    running = np.concatenate([np.zeros((1, values.shape[1]), np.int64), np.cumsum(values, axis=0)])
+    return np.diff(running[np.cumsum(np.append(0, lengths))], axis=0)
+
+
 class Aligner:
     """The different pieces of text seen by this worker, with their tokens and links."""
 
@@ -159,6 +179,15 @@ class Aligner:
         found = [list(map(self.places.__getitem__, p)) for p in cut]
         return [p if self.misspelt.isdisjoint(p) else [] for p in found] if self.misspelt else found
 
+    def slice_of(self, texts: list[bytes]) -> Slice:
+        places = self.places_of(texts)
+        n_pieces = np.fromiter(map(len, places), np.int64, len(places))
+        flat = np.fromiter(chain.from_iterable(places), np.int64, n_pieces.sum())
+        digests = [sha256(b";".join([self.groups[p] for p in own])).hexdigest() if own else "" for own in places]
+        used = np.bincount(flat, minlength=len(self.groups)) > 0
+        return Slice(_sums(self.sizes[flat], n_pieces), digests, n_pieces, (np.cumsum(used) - 1)[flat],
+                     self.sizes[used, 3], self.pairs[np.repeat(used, self.sizes[:, 3])])
+
 
 _ODD_SPACE = re.compile(r"\A\s|\s\s|\s\Z")
 _JOINT = re.compile(r"(?<=\S) (?=\S)")
@@ -186,24 +215,48 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(counts, starts)
 
 
-def _count_pairs(file_a: str, file_b: str) -> Callable:
-    """The linked pairs of a task's texts and how many links have them."""
+_SLICE = "sizes binary, digests array<string>, n_pieces binary, pieces binary, n_links binary, pairs binary"
+
+
+def _store_slices(file_a: str, file_b: str) -> Callable:
+    """The texts in slices, one row each, with the ids of their rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(file_a, file_b)
-        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
-            for texts in byte_slices(batch.column(0)):
-                used = np.fromiter((p for places in aligner.places_of(texts) for p in places), np.int64)
-                times = np.repeat(np.bincount(used, minlength=len(aligner.groups)), aligner.sizes[:, 3])
-                linked = np.flatnonzero(times)
-                keys, counts = _summed(np.append(keys, aligner.pairs[linked]), np.append(counts, times[linked]))
-                if len(keys) > PART_PAIRS * PASS_PARTS:
-                    yield pa.record_batch([keys, counts], ["pair", "n"])
-                    keys, counts = keys[:0], counts[:0]
-        yield pa.record_batch([keys, counts], ["pair", "n"])
+            done = 0
+            for texts in filter(None, byte_slices(batch.column(1))):
+                own = aligner.slice_of(texts)
+                ids = pa.ListArray.from_arrays([0, len(texts)], batch.column(0).slice(done, len(texts)))
+                done += len(texts)
+                numbers = [pa.array([n.tobytes()]) for n in (own.sizes, own.n_pieces, own.pieces.astype(np.int32), own.n_links, own.pairs)]
+                yield pa.record_batch([ids, numbers[0], pa.array([own.digests], pa.list_(pa.string())), *numbers[1:]],
+                                      ["ids", *Slice._fields])
+            # A worker lives on after its task; it shouldn't hold on to the buffers of earlier batches.
+            pa.default_memory_pool().release_unused()
     return run
 
 
+def _stored_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, Slice]]:
+    for row in range(batch.num_rows):
+        ids, sizes, digests, n_pieces, pieces, n_links, pairs = (column[row] for column in batch.columns)
+        n_pieces, n_links, pairs = (np.frombuffer(v.as_buffer(), np.int64) for v in (n_pieces, n_links, pairs))
+        yield ids.values, Slice(np.frombuffer(sizes.as_buffer(), np.int64).reshape(-1, 4), digests.values, n_pieces,
+                                np.frombuffer(pieces.as_buffer(), np.int32), n_links, pairs)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The linked pairs of a task's texts and how many links have them."""
+    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in batches:
+        for _, own in _stored_slices(batch):
+            times = np.repeat(np.bincount(own.pieces, minlength=len(own.n_links)), own.n_links)
+            keys, counts = _summed(np.append(keys, own.pairs), np.append(counts, times))
+            if len(keys) > PART_PAIRS * PASS_PARTS:
+                yield pa.record_batch([keys, counts], ["pair", "n"])
+                keys, counts = keys[:0], counts[:0]
+    yield pa.record_batch([keys, counts], ["pair", "n"])
+
+
 def _number_pairs(part: tuple, table: pa.Table) -> pa.Table:
     """The perfect hash function of one part of the table, and the part's pairs in the order of their numbers."""
     pairs = table["pair"].to_numpy()
@@ -235,15 +288,14 @@ def _add_vectors(table: pa.Table) -> pa.Table:
     return pa.table({"part": table["part"][:1], "node": table["node"][:1], "counts": [total.tobytes()]})
 
 
-def pair_counts(docs: DataFrame, file_a: str, file_b: str, text_col: str = "text") -> DataFrame:
+def pair_counts(slices: DataFrame) -> DataFrame:
     """How many links of the corpus have each pair, as a table in parts: (part, function, pairs, counts).
 
     A pair belongs to the part of its remainder by the number of parts.  The
     binary columns are the part's perfect hash function, its pairs and their
     counts, both as 64-bit integers in the order of the function's numbers.
     """
-    send_small_batches(docs.sparkSession)
-    counted = durable(docs.select(text_col).mapInArrow(_count_pairs(file_a, file_b), "pair long, n long"))
+    counted = durable(slices.mapInArrow(_count_pairs, "pair long, n long"))
     different = durable(counted.select("pair").distinct())
     n_pairs = different.count()
     parts = math.ceil(n_pairs / PART_PAIRS) | 1  # odd, so that the remainder depends on both ids
@@ -276,12 +328,11 @@ def _best_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class PairLookup:
-    """Measures of a worker's pieces by some parts of the table of pair counts."""
+    """Measures of texts by some parts of the table of pair counts.  Stored slices need no aligner."""
 
-    def __init__(self, aligner: Aligner, table: dict[int, tuple[bytes, bytes, bytes]], parts: int, best: np.ndarray):
+    def __init__(self, aligner: Aligner | None, table: dict[int, tuple[bytes, bytes, bytes]], parts: int, best: np.ndarray):
         self.aligner, self.parts, self.best = aligner, parts, best
         self.table = {p: (PerfectHash.from_bytes(f), np.frombuffer(k, np.int64), np.frombuffer(c, np.int64)) for p, (f, k, c) in table.items()}
-        self.groups: list | None = None
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
         """The count of each pair, 0 for one that these parts don't hold."""
@@ -293,30 +344,29 @@ class PairLookup:
         return found
 
     def measures(self, texts: list[bytes]) -> list:
+        return self.measures_of(self.aligner.slice_of(texts))
+
+    def measures_of(self, own: Slice) -> list:
         """For each text: tokens of A and of B, groups, links, best links, sum of counts, and the digest of its groups."""
-        places = self.aligner.places_of(texts)
-        if self.groups is not self.aligner.groups:  # the aligner has forgotten its pieces
-            self.groups, self.scored = self.aligner.groups, np.empty((0, 2), np.int64)
-            self.links = 0
-        new = self.aligner.pairs[self.links:]
-        counts = self.counts(new)
-        best = (counts > 0) & (counts == self.best[new % _B_IDS])
-        ends = np.cumsum(self.aligner.sizes[len(self.scored):, 3])
-        sums = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(np.stack([best, counts], axis=1), axis=0)])
-        self.scored = np.concatenate([self.scored, np.diff(sums[ends], axis=0, prepend=0)])
-        self.links += len(new)
-
-        flat = np.fromiter((p for own in places for p in own), np.int64)
-        values = np.concatenate([self.aligner.sizes[flat], self.scored[flat]], axis=1)
-        running = np.concatenate([np.zeros((1, 6), np.int64), np.cumsum(values, axis=0)])
-        totals = np.diff(running[np.cumsum([0, *map(len, places)])], axis=0)
-        digests = [sha256(b";".join([self.groups[p] for p in own])).hexdigest() if own else "" for own in places]
-        return [*totals.T, digests]
+        counts = self.counts(own.pairs)
+        best = (counts > 0) & (counts == self.best[own.pairs % _B_IDS])
+        scored = _sums(np.stack([best, counts], axis=1), own.n_links)
+        return [*own.sizes.T, *_sums(scored[own.pieces], own.n_pieces).T, own.digests]
 
 
 _MEASURES = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
+def _measure_slices(shared: Broadcast, parts: int, names: list[str]) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, best = shared.value
+        lookup = PairLookup(None, table, parts, best)
+        for batch in batches:
+            for ids, own in _stored_slices(batch):
+                yield pa.record_batch([ids, *map(pa.array, lookup.measures_of(own))], names)
+    return run
+
+
 def align_texts(docs: DataFrame, file_a: str, file_b: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, tokens, groups, links and what the corpus says about the links.
 
@@ -331,17 +381,20 @@ def align_texts(docs: DataFrame, file_a: str, file_b: str, id_col: str = "doc_id
     counted row by row.  Other columns of ``docs`` are left out.
     """
     spark = docs.sparkSession
-    table = pair_counts(docs, file_a, file_b, text_col)
+    send_small_batches(spark)
+    id_type = docs.select(id_col).schema[0].dataType.simpleString()
+    slices = durable(docs.select(id_col, text_col).mapInArrow(_store_slices(file_a, file_b), f"ids array<{id_type}>, {_SLICE}"))
+    table = pair_counts(slices)
     parts = table.count()
     best = np.zeros(_B_IDS, np.int64)
     for row in table.select("pairs", "counts").mapInArrow(_best_counts, "b long, n long").groupBy("b").agg(F.max("n").alias("n")).collect():
         best[row.b] = row.n
+    names = [id_col, *(measure.split()[0] for measure in _MEASURES.split(", "))]
     results = []
     for first in range(0, max(parts, 1), PASS_PARTS):
         rows = table.where(F.col("part").between(first, first + PASS_PARTS - 1)).collect()
         shared = spark.sparkContext.broadcast(({r.part: (bytes(r.function), bytes(r.pairs), bytes(r.counts)) for r in rows}, best))
-        measure = text_function(lambda texts, shared=shared: _lookup(file_a, file_b, shared, parts).measures(texts), _MEASURES)
-        results.append(docs.select(F.col(id_col), measure(F.col(text_col)).alias("aligned")).select(id_col, "aligned.*"))
+        results.append(slices.mapInArrow(_measure_slices(shared, parts, names), f"`{id_col}` {id_type}, {_MEASURES}"))
     if len(results) == 1:
         return results[0]
     # Each pass knows some of the counts.  Rows of equal id and digest are copies, so each has the same share of the sums.
@@ -353,12 +406,6 @@ def align_texts(docs: DataFrame, file_a: str, file_b: str, id_col: str = "doc_id
             .select(id_col, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
 
 
-@functools.lru_cache(maxsize=1)
-def _lookup(file_a: str, file_b: str, shared: Broadcast, parts: int) -> PairLookup:
-    table, best = shared.value
-    return PairLookup(_aligner(file_a, file_b), table, parts, best)
-
-
 def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How do the tokens of two vocabularies correspond in every document?"""
     vocabularies = os.environ["TOKENIZER_DIR"]
