@@ -38,6 +38,8 @@ MIN_BELIEVED = 5
 MIN_SCORE = 0.9
 #: Documents whose identifiers stand in the same places as in more than one of this many are looked up without a shuffle.
 FREQUENT_KEYS = 1000
+#: Accepted patterns, counted for each different set of places, that are few enough to be looked up without a shuffle in any case.
+SHARED_PATTERNS = 100_000
 _CONTEXT_CHARS = 64
 #: Items that are gathered before they are appended to a long array, and characters in a chunk of text that is cut up.
 _BLOCK = 256
@@ -184,10 +186,14 @@ def add_spans(located: DataFrame, patterns: DataFrame, output: str = "spans") ->
     used = keyed.select("_key", F.explode(F.array_distinct(before)).alias("pattern")).groupBy("_key", "pattern").agg(F.count(F.lit(1)).alias("n"))
     keys = durable(used.join(patterns.withColumn("accepted", F.col("pattern")), "pattern", "left")
                    .groupBy("_key").agg(F.collect_list("accepted").alias("_accepted"), F.max("n").alias("n")))
+    total, n_accepted = keys.agg(F.sum("n"), F.sum(F.size("_accepted"))).first()
     # Fewer than FREQUENT_KEYS keys can have more than that share of the rows: they fit into every task.
-    frequent = F.col("n") * FREQUENT_KEYS > (keys.agg(F.sum("n")).first()[0] or 0)
-    found = keyed.join(F.broadcast(keys.where(frequent).drop("n")), "_key", "left")
-    others = keys.where(~frequent & (F.size("_accepted") > 0)).select("_key", F.col("_accepted").alias("_others"))
+    # So do all keys with accepted patterns, unless these are many; then whole texts are shuffled to meet the rest.
+    shared = F.col("n") * FREQUENT_KEYS > (total or 0)
+    if (n_accepted or 0) <= SHARED_PATTERNS:
+        shared = F.size("_accepted") > 0
+    found = keyed.join(F.broadcast(keys.where(shared).drop("n")), "_key", "left")
+    others = keys.where(~shared & (F.size("_accepted") > 0)).select("_key", F.col("_accepted").alias("_others"))
     if others.isEmpty():
         found = found.withColumn("_others", F.lit(None).cast("array<string>"))
     else:

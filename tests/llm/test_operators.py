@@ -233,6 +233,22 @@ def test_accepted_patterns_reach_rare_and_frequent_rows(spark, monkeypatch, freq
     assert [len(r["spans"]) for r in found.orderBy("doc_id").collect()] == [1, 0, 1, 0, 1] * 3
 
 
+@pytest.mark.parametrize("shared_patterns", [0, 100])
+def test_texts_are_shuffled_only_to_meet_many_patterns(spark, monkeypatch, shared_patterns):
+    monkeypatch.setattr(personal_data, "FREQUENT_KEYS", 1)
+    monkeypatch.setattr(personal_data, "SHARED_PATTERNS", shared_patterns)
+    texts = ["his code AB-123-X and", "other code AB-123-X", "none", "his code EF-1-22 or other code QQ-1234"] * 3
+    located = personal_data.locate(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = personal_data.add_spans(located, spark.createDataFrame([("his code",)], "pattern string"))
+        assert ("Exchange hashpartitioning" in found._jdf.queryExecution().executedPlan().toString()) == (shared_patterns == 0)
+        assert [len(r["spans"]) for r in found.sort("doc_id").collect()] == [1, 0, 0, 1] * 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_found_identifiers_bring_in_patterns_without_seeds(spark):
     # Made-up contact lines: codes that stand beside known numbers also stand behind other words.
     texts = [f"please reach me: +1 (555) 010-{1000 + i} today" for i in range(150)]
